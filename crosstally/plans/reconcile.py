@@ -218,14 +218,24 @@ def core_check(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky"
     """The feed's core check with a common shape: keys, core_status, step_failed, feed_count, warehouse_count."""
     if feed == "Sticky":
         core = sticky_three_way(source, path, cfg)
-        return core.select(*KEYS, "core_status", "step_failed", "feed_count", "warehouse_count")
+        return core.select(
+            *KEYS, "core_status", "step_failed", "feed_count", "warehouse_count", "landing_total", "landing_non_test"
+        )
     if feed in ("Konnektive", "VRIO"):
         core = two_way_reconciliation(source, path, cfg, feed)
     elif feed == "Paysight":
         core = paysight_dual_coverage(source, path, cfg)
     else:
         raise ValueError(f"unknown feed {feed!r}")
-    return core.select(*KEYS, "core_status", F.lit(None).cast("string").alias("step_failed"), "feed_count", "warehouse_count")
+    return core.select(
+        *KEYS,
+        "core_status",
+        F.lit(None).cast("string").alias("step_failed"),
+        "feed_count",
+        "warehouse_count",
+        F.lit(None).cast("bigint").alias("landing_total"),
+        F.lit(None).cast("bigint").alias("landing_non_test"),
+    )
 
 
 def combine(spine: DataFrame, core: DataFrame, mirrors: DataFrame, feed: str) -> DataFrame:
@@ -247,16 +257,23 @@ def combine(spine: DataFrame, core: DataFrame, mirrors: DataFrame, feed: str) ->
         F.col("warehouse_count").cast("bigint").alias("warehouse_count"),
         F.when(~is_error, F.col("mirrors_pass")).alias("mirrors_pass"),
         (status == "PASS").alias("is_verified"),
+        F.col("landing_total").cast("bigint").alias("landing_total"),
+        F.col("landing_non_test").cast("bigint").alias("landing_non_test"),
     )
 
 
-def verify_client_days(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
-    """Final PASS, FAIL or ERROR per merchant-day of one feed."""
+def verify_details(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
+    """verify_client_days plus the landing counts of the Sticky core check (null for other feeds)."""
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed=feed)
     return combine(spine, core_check(t, cfg=cfg, feed=feed), mirror_reconciliation(t, cfg=cfg), feed)
 
 
+def verify_client_days(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
+    """Final PASS, FAIL or ERROR per merchant-day of one feed."""
+    return verify_details(source, path, cfg, feed).select(*VERIFY_COLUMNS)
+
+
 def verify_all_feeds(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """verify_client_days for every feed, told apart by the ``feed`` column."""
     t = tables_of(source, path)
