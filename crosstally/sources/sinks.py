@@ -64,24 +64,34 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str
 
 def read_version(spark: SparkSession, folder: str, schema: StructType, run_id: str, fmt: str = "parquet") -> DataFrame:
     """Read one version of a folder back with its declared schema."""
-    reader = spark.read.schema(StructType(list(schema.fields) + [_run_field()]))
-    if fmt == "csv":
-        df = reader.option("header", True).csv(folder)
-    else:
-        df = reader.parquet(folder)
-    return df.filter(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
+    reader = spark.read.schema(StructType(list(schema.fields) + [_run_field()])).option("basePath", folder)
+    part = f"{folder.rstrip('/')}/{RUN_COLUMN}={run_id}"
+    df = reader.option("header", True).csv(part) if fmt == "csv" else reader.parquet(part)
+    return df.drop(RUN_COLUMN)
 
 
 def _run_field() -> StructField:
     return StructField(RUN_COLUMN, StringType(), True)
 
 
+def run_ids(spark: SparkSession, folder: str) -> list[str]:
+    """Run ids of the committed versions in ``folder``, oldest first (directory listing only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{RUN_COLUMN}="
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def latest_version(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """The newest version of a folder."""
-    reader = spark.read.schema(StructType(list(schema.fields) + [_run_field()]))
-    df = reader.option("header", True).csv(folder) if fmt == "csv" else reader.parquet(folder)
-    newest = df.agg(F.max(RUN_COLUMN).alias("newest"))
-    return df.join(newest, df[RUN_COLUMN] == newest["newest"], "left_semi").drop(RUN_COLUMN)
+    """The newest version of a folder, reading only that version's files."""
+    ids = run_ids(spark, folder)
+    if not ids:
+        raise FileNotFoundError(folder)
+    return read_version(spark, folder, schema, ids[-1], fmt)
 
 
 def write_report(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
