@@ -9,7 +9,7 @@ aggregates over (merchant, day, slice): the first page that stops a walk is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.config import DEFAULT, FEED_ZONE, RunConfig
@@ -131,13 +131,19 @@ def konnektive_feed_totals(source, path=None, cfg: RunConfig = DEFAULT) -> DataF
 
 
 def walk_pages(pages: DataFrame, keys: list[str], stop: Column) -> DataFrame:
-    """Mark each page with the first stopping page of its request and the request's lowest page."""
-    w = Window.partitionBy(*keys)
-    return pages.withColumn("_stop", stop).select(
-        "*",
-        F.min(F.when(F.col("_stop"), F.col("page"))).over(w).alias("stop_page"),
-        F.min("page").over(w).alias("first_page"),
+    """Mark each page with the first stopping page of its request and the request's lowest page.
+
+    The bounds come from a body-free aggregate per request and are joined back,
+    so page bodies are never shuffled and a request with many pages is not
+    pinned to one task; the bounds table has one row per request, which
+    adaptive execution broadcasts once it has measured it.
+    """
+    flagged = pages.withColumn("_stop", stop)
+    bounds = flagged.groupBy(*keys).agg(
+        F.min(F.when(F.col("_stop"), F.col("page"))).alias("stop_page"),
+        F.min("page").alias("first_page"),
     )
+    return flagged.join(bounds, keys, "left")
 
 
 def before_stop() -> Column:

@@ -52,11 +52,16 @@ def tenant_table_availability(source, path=None, cfg: RunConfig = DEFAULT) -> Da
 
 
 def availability_wide(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """One row per merchant with an ``<table>_available`` flag per copy table."""
-    a = tenant_table_availability(source, path, cfg)
-    return a.groupBy("client_id").agg(
-        *[F.bool_or(F.when(F.col("table_name") == n, F.col("available"))).alias(f"{n}_available") for n in TENANT_TABLES]
-    )
+    """One row per merchant with an ``<table>_available`` flag per copy table (built once per table set)."""
+    t = tables_of(source, path)
+
+    def build() -> DataFrame:
+        a = tenant_table_availability(t, cfg=cfg)
+        return a.groupBy("client_id").agg(
+            *[F.bool_or(F.when(F.col("table_name") == n, F.col("available"))).alias(f"{n}_available") for n in TENANT_TABLES]
+        )
+
+    return t.derived("availability_wide", build)
 
 
 def merchant_day_grid(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -22,6 +22,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -39,6 +40,12 @@ class Tables:
             self._frames[name] = self.spark.read.schema(schema).parquet(self.path_of(name))
         return self._frames[name]
 
+    def derived(self, key: str, build) -> DataFrame:
+        """A frame derived from these tables, built once so every plan that uses it shares one subtree."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy of this set with some tables swapped for other frames."""
         merged = dict(self._frames)
