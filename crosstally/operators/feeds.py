@@ -57,7 +57,7 @@ def lowest_page(pages: DataFrame, keys: list[str]) -> DataFrame:
 def sticky_id_lists(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """One order-id list per (merchant, day, slice) from the lowest page; unusable responses marked."""
     r = with_json(lowest_page(responses(source, path, "Sticky"), ["client_id", "day", "slice"]))
-    ok = (F.col("http_status") == 200) & json_is_object(F.col("v"))
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & json_is_object(F.col("v"))
     ids = F.coalesce(F.try_variant_get(F.col("v"), "$.order_id", "array<string>"), F.array().cast("array<string>"))
     return r.select(
         "client_id",
