@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -33,6 +35,33 @@ def binary_texts(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
+#: Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character, and turns the rest into spaces.
+_NORMAL = bytes(
+    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
+)
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Lower-cased runs of ASCII letters and digits and of non-ASCII characters."""
+    return text.translate(_NORMAL).split()
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, of which a task remembers a bounded number. None is 0."""
+
+    def __init__(self, remembered: int = 250_000):
+        self.remembered = remembered
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.remembered:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word) or 1
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
 def add_result(
     docs: DataFrame, text_column: str, result: StructType, function: Callable[[list[bytes]], pa.StructArray]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from crosstally.llm.common import add_result, table
+from crosstally.llm.common import add_result, table, words_of
 
 WINDOW = 13
 #: A document is contaminated when hit words times this number reach its word count.
@@ -22,11 +22,6 @@ HIT_SHARE = 20
 #: Words of test items in one automaton; more items take further passes over the documents.
 AUTOMATON_WORDS = 1_000_000
 
-#: Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character, and turns the rest into spaces.
-_NORMAL = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
-)
-
 SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 RESULT = StructType(
     [
@@ -38,11 +33,6 @@ RESULT = StructType(
 )
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Lower-cased runs of ASCII letters and digits and of non-ASCII characters."""
-    return text.translate(_NORMAL).split()
-
-
 class ItemAutomaton:
     """Suffix automaton of many word sequences, with the items that each window belongs to."""
 
