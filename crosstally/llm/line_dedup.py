@@ -1,8 +1,8 @@
 """Fuzzy deduplication of text lines, in DataFrame operations alone.
 
-Lines are compared in lower case, without punctuation. Equal ones are one line from the start. Each distinct line has a
-SimHash of its words; lines that agree in two of its five blocks are candidates, and are linked if few bits differ and
-their edit similarity is high. Of each connected group of lines, only the first occurrence in the corpus stays.
+Lines are compared in lower case, without the white space around them. Equal ones are one line from the start. Each
+distinct line has a SimHash of its words; lines that agree in two of its five blocks are candidates, and are linked if
+few bits differ and their edit similarity is high. Of each connected group, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,39 +19,42 @@ from crosstally.llm.groups import connected_groups
 #: Share of characters that two lines have in common after the fewest edits.
 EDIT_SIMILARITY = 0.8
 #: Fingerprint bits that may differ before the lines themselves are compared.
-DIFFERENT_BITS = 14
+DIFFERENT_BITS = 8
+#: Letters of the words that a fingerprint is made of, at least.
+WORD_LETTERS = 4
 BLOCKS = (13, 13, 13, 12, 12)
+#: Candidate lines whose places are sent to every executor, at most; more are found by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 #: Three counters of 21 bits fit a long, so 21 longs count the 63 fingerprint bits over up to two million words.
 _LANES, _LANE_BITS = 3, 21
 _ONES = sum(1 << _LANE_BITS * k for k in range(_LANES))
 
 
-def normalised(line: Column) -> Column:
-    """Lower-cased letters and digits, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
-
+def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``line_no`` and normalised ``text`` of all lines that have a letter or digit."""
+    rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("line_no", "text"))
+    return rows.where(F.col("id").isNotNull() & F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("text", F.lower(F.trim("text")))
 
-def simhash(line: Column) -> Column:
-    """A 63-bit fingerprint: each bit is the majority of that bit in the hashes of the line's words."""
-    words = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
-    names = [f"c{k}" for k in range(_LANE_BITS)]
-    start = F.struct(F.lit(0).cast("long").alias("n"), *(F.lit(0).cast("long").alias(n) for n in names))
-    count = lambda at, w: F.struct(
-        (at["n"] + 1).alias("n"),
-        *((at[n] + F.shiftrightunsigned(w, k).bitwiseAND(F.lit(_ONES))).alias(n) for k, n in enumerate(names)),
-    )
 
-    def majority(at: Column) -> Column:
-        bits = [
-            F.when(2 * F.shiftright(at[n], _LANE_BITS * lane).bitwiseAND(F.lit((1 << _LANE_BITS) - 1)) > at["n"], F.lit(1 << k + _LANE_BITS * lane))
-            .otherwise(F.lit(0).cast("long"))
-            for lane in range(_LANES)
-            for k, n in enumerate(names)
-        ]
-        return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """``id``, ``line_no``, ``line`` (a hash of the text) and ``print``, its SimHash.
 
-    return F.aggregate(words, start, count, majority)
+    Each bit of a SimHash is the majority of that bit in the hashes of the words, without the short ones that all lines
+    share; a line of only those has its own hash. Words are rows here, so that the counting compiles to one loop.
+    """
+    words = lines.select("id", "line_no", F.xxhash64("text").alias("line"), F.explode(F.split("text", " ")).alias("word"))
+    hashed = words.select("id", "line_no", "line", F.when(F.length("word") >= WORD_LETTERS, F.xxhash64("word")).alias("h"))
+    counts = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_LANE_BITS)]
+    counted = hashed.groupBy("id", "line_no", "line").agg(F.count("h").alias("n"), *counts)
+    lane = F.lit((1 << _LANE_BITS) - 1)
+    bits = [
+        F.when(2 * F.shiftright(f"c{k}", _LANE_BITS * at).bitwiseAND(lane) > F.col("n"), F.lit(1 << k + _LANE_BITS * at)).otherwise(F.lit(0).cast("long"))
+        for at in range(_LANES)
+        for k in range(_LANE_BITS)
+    ]
+    simhash = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return counted.select("id", "line_no", "line", F.when(F.col("n") > 0, simhash).otherwise(F.col("line")).alias("print"))
 
 
 def _block_keys(fingerprint: Column) -> Column:
@@ -59,18 +62,19 @@ def _block_keys(fingerprint: Column) -> Column:
     starts = [sum(BLOCKS[:k]) for k in range(len(BLOCKS))]
     part = lambda k: F.shiftright(fingerprint, starts[k]).bitwiseAND(F.lit((1 << BLOCKS[k]) - 1))
     pairs = list(combinations(range(len(BLOCKS)), 2))
-    return F.array(*(F.shiftleft(F.shiftleft(part(a), 13).bitwiseOR(part(b)), 4) + F.lit(n) for n, (a, b) in enumerate(pairs)))
+    keys = (F.shiftleft(F.shiftleft(part(a), 13).bitwiseOR(part(b)), 4) + F.lit(n) for n, (a, b) in enumerate(pairs))
+    return F.array(*(k.cast("int") for k in keys))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct lines that share a block key and differ in few bits.
 
-    Within a key, all lines meet its most frequent one. Those that differ too much from it meet all the others too, so
-    large groups of alike lines take one comparison a line, and no two groups that a link would join stay apart.
+    Within a key, all lines meet the one with the smallest hash. Those that differ too much from it meet all the others
+    too, so large groups of alike lines take one comparison a line, and no two groups that a link would join stay apart.
     """
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DIFFERENT_BITS
-    keyed = lines.select("line", "print", "n", F.explode(_block_keys(F.col("print"))).alias("key"))
-    order = Window.partitionBy("key").orderBy(F.desc("n"), "line").rowsBetween(Window.unboundedPreceding, 0)
+    keyed = lines.select("line", "print", F.explode(_block_keys(F.col("print"))).alias("key"))
+    order = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     met = keyed.select("key", "line", "print", F.first("line").over(order).alias("lead"), F.first("print").over(order).alias("lead_print"))
     met = stored(met.where("line <> lead"), "line-blocks")
     with_lead = met.where(near("print", "lead_print")).select(F.col("line").alias("a"), F.col("lead").alias("b"))
@@ -88,17 +92,14 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Earlier means a smaller id, or the same one and further up. Lines without letters and digits never repeat.
     Rows without text or id have no lines here.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("line_no", "text"))
-    rows = rows.where("id is not null").select("id", "line_no", normalised(F.col("text")).alias("text")).where("text <> ''")
-    lines = rows.select("id", "line_no", F.xxhash64("text").alias("line"), simhash(F.col("text")).alias("print"))
-    places = stored(lines, "lines")
-    distinct = stored(
-        places.groupBy("line", "print").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("n")), "distinct-lines"
-    )
+    lines = _lines(docs, id_column, text_column)
+    places = stored(_fingerprints(lines), "lines")
+    distinct = stored(places.groupBy("line", "print").agg(F.min(F.struct("id", "line_no")).alias("first")), "distinct-lines")
     pairs = stored(_candidates(distinct), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = ends.join(distinct, "line").select("line", "first.id", "first.line_no").join(rows, ["id", "line_no"]).select("line", "text")
-    texts = stored(texts, "line-texts")
+    wanted = stored(ends.join(distinct, "line").select("line", "first.id", "first.line_no"), "wanted-lines")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
+    texts = stored(lines.join(wanted, ["id", "line_no"]).select("line", "text"), "line-texts")
     longest = F.greatest(F.length("text"), F.length("other"))
     most = F.floor((1 - EDIT_SIMILARITY) * longest + 1e-9).cast("int")
     met = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
