@@ -71,6 +71,11 @@ def _name(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _short(shingles: np.ndarray) -> bytes:
+    """Half of each hash: enough to count what two sets have in common, where a chance match is one in billions."""
+    return (shingles >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
 def _first_draws(batches: Iterator[pa.RecordBatch], draws: float) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
@@ -93,13 +98,13 @@ def _bucket_rows(batches: Iterator[pa.RecordBatch], draws: float) -> Iterator[pa
             shingles = shingles_of(text, hashes)
             if len(shingles) and _name(shingles) == name:
                 drawn = _drawn(shingles, 0, draws)
-                data = shingles.tobytes()
-                rows += [_row(bucket, name, drawn[drawn < bucket], data) for bucket in shared]
+                short = _short(shingles)
+                rows += [_row(bucket, name, drawn[drawn < bucket], short) for bucket in shared]
         yield from pa.Table.from_pylist(rows, _SCHEMA).to_batches()
 
 
 def _row(bucket: int, name: int, passed: np.ndarray, shingles: bytes) -> dict:
-    return {"bucket": bucket, "block": 0, "other": 0, "own": 0, "set": name, "size": len(shingles) // 8, "passed": passed.tobytes(), "shingles": shingles}
+    return {"bucket": bucket, "block": 0, "other": 0, "own": 0, "set": name, "size": len(shingles) // 4, "passed": passed.tobytes(), "shingles": shingles}
 
 
 _SCHEMA = pa.schema(
@@ -112,7 +117,7 @@ def _split(batches: Iterator[pa.RecordBatch], draws: float) -> Iterator[pa.Recor
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            drawn = _drawn(np.frombuffer(r["shingles"], np.uint64), r["bucket"], draws)
+            drawn = _drawn(np.frombuffer(r["shingles"], np.uint32).astype(np.uint64), r["bucket"], draws)
             passed = np.frombuffer(r["passed"], np.int64)
             rows += [_row(b, r["set"], np.append(passed, drawn[drawn < b]), r["shingles"]) for b in drawn.tolist()]
         yield from pa.Table.from_pylist(rows, _SCHEMA).to_batches()
@@ -146,7 +151,7 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
     names, first = np.unique(group["set"].to_numpy(), return_index=True)  # a text may come twice
     group = group.take(pa.array(first))
     size, own = group["size"].to_numpy(), group["own"].to_numpy()
-    common = _common([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()])
+    common = _common([np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()])
     similar = common * (1 + similarity) >= similarity * (size[:, None] + size) - 1e-3
     np.fill_diagonal(similar, False)
     if group["block"][0] != group["other"][0]:
@@ -164,6 +169,23 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"set": names[linked], "links": counted.sum(1)[linked], "root": names[root[linked]]})
 
 
+def _with_split(buckets: DataFrame, large: DataFrame, draws: float, bucket_sets: int) -> DataFrame:
+    """``buckets`` and the parts that ``large`` ones split into, level by level.
+
+    What is too large even then is dealt to blocks, and each two blocks are compared on their own.
+    """
+    for _ in range(LEVELS - 1):
+        split = stored(large.mapInArrow(lambda b: _split(b, draws), BUCKETS), "split-buckets")
+        sizes = split.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > bucket_sets)
+        buckets = buckets.unionByName(split.join(sizes, "bucket", "left_anti"))
+        large = split.join(sizes, "bucket", "left_semi")
+    sizes = large.groupBy("bucket").agg(F.ceil(2 * F.count("*") / bucket_sets).cast("int").alias("blocks"))
+    dealt = large.join(sizes, "bucket").withColumn("own", F.pmod("set", "blocks").cast("int"))
+    dealt = dealt.withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"block": F.least("own", "mate"), "other": F.greatest("own", "mate")})
+    return buckets.unionByName(dealt.select(*buckets.columns))
+
+
 def near_copies(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -188,24 +210,16 @@ def near_copies(
     )
     sets = stored(sets, "sets")
     went = sets.select("id", "set", F.explode("buckets").alias("bucket"))
-    shared = went.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    wanted = went.join(shared, "bucket").groupBy("id", "set").agg(F.collect_list("bucket").alias("buckets"))
-    found = rows.join(wanted, "id").select("text", "set", "buckets")
-    buckets = stored(found.mapInArrow(lambda b: _bucket_rows(b, draws), BUCKETS), "buckets")
-    done = []
-    for level in range(LEVELS):
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > bucket_sets)
-        if sizes.isEmpty():
-            break
-        if level == LEVELS - 1:
-            blocks = F.ceil(F.col("n") / (bucket_sets // 2)).cast("int")
-            own = buckets.join(sizes, "bucket").withColumns({"own": F.pmod("set", blocks).cast("int"), "mate": F.explode(F.sequence(F.lit(0), blocks - 1))})
-            own = own.withColumns({"block": F.least("own", "mate"), "other": F.greatest("own", "mate")})
-            done.append(own.select(*buckets.columns))
-        done.append(buckets.join(sizes, "bucket", "left_anti"))
-        buckets = None if level == LEVELS - 1 else stored(buckets.join(sizes, "bucket", "left_semi").mapInArrow(lambda b: _split(b, draws), BUCKETS), "buckets")
-    for part in done:
-        buckets = part if buckets is None else buckets.unionByName(part)
+    shared = stored(went.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+
+    def filled(chosen: DataFrame) -> DataFrame:
+        wanted = went.join(chosen, "bucket").groupBy("id", "set").agg(F.collect_list("bucket").alias("buckets"))
+        return rows.join(wanted, "id").select("text", "set", "buckets").mapInArrow(lambda b: _bucket_rows(b, draws), BUCKETS)
+
+    large = shared.where(F.col("n") > bucket_sets)
+    buckets = filled(shared.where(F.col("n") <= bucket_sets))
+    if not large.isEmpty():
+        buckets = _with_split(buckets, stored(filled(large), "large-buckets"), draws, bucket_sets)
     compared = buckets.groupBy("bucket", "block", "other").applyInArrow(lambda g: _compare(g, similarity), "set long, links long, root long")
     compared = stored(compared, "links")
     groups = connected_groups(compared.select(F.col("set").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "set")
