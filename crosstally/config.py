@@ -8,7 +8,7 @@ any past day.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # CRM feeds and the numeric CRM id each is registered under in the credential table.
 FEED_IDS = {"Sticky": 1, "VRIO": 2, "Konnektive": 3, "Paysight": 4}
@@ -57,7 +57,13 @@ class RunConfig:
     days_ahead: int = 3
     billing_zone: str = "UTC"
     subscription_base_url: str = "https://billing.example.com/subscriptions/"
-    extra: dict = field(default_factory=dict, compare=False)
+
+    def __post_init__(self) -> None:
+        """Dates may be given as ``YYYY-MM-DD`` text."""
+        for name in ("as_of", "start", "end", "presence_end"):
+            value = getattr(self, name)
+            if value is not None:
+                object.__setattr__(self, name, as_date(value))
 
     def with_(self, **changes) -> "RunConfig":
         return replace(self, **changes)
@@ -68,11 +74,11 @@ class RunConfig:
         if self.start is not None or self.end is not None:
             if self.start is None or self.end is None:
                 raise ValueError("give both start and end, or neither")
-            start, end = as_date(self.start), as_date(self.end)
+            start, end = self.start, self.end
         else:
             if self.days < 1:
                 raise ValueError(f"days must be at least 1, got {self.days}")
-            end = as_date(self.as_of) - dt.timedelta(days=1)
+            end = self.as_of - dt.timedelta(days=1)
             start = end - dt.timedelta(days=self.days - 1)
         if start > end:
             raise ValueError(f"window start {start} is after its end {end}")
@@ -82,8 +88,8 @@ class RunConfig:
     def monitor_end(self) -> dt.date:
         """Last day of the presence windows: the day before the run date by default."""
         if self.presence_end is not None:
-            return as_date(self.presence_end)
-        return as_date(self.as_of) - dt.timedelta(days=1)
+            return self.presence_end
+        return self.as_of - dt.timedelta(days=1)
 
 
 DEFAULT = RunConfig()

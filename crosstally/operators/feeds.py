@@ -9,6 +9,8 @@ aggregates over (merchant, day, slice): the first page that stops a walk is a
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from crosstally.functions.expressions import (
     json_type,
 )
 from crosstally.operators.roster import merchant_timezones
-from crosstally.sources.tables import tables_of
+from crosstally.sources.tables import Tables, tables_of
 
 TXN_PATHS = {"Konnektive": "$.message.data", "VRIO": "$.transactions", "Paysight": "$.transactions"}
 KONNEKTIVE_SLICES = ("SALE", "AUTHORIZE")
@@ -36,6 +38,14 @@ def responses(source, path=None, feed: str | None = None) -> DataFrame:
     return r if feed is None else r.filter(F.col("feed") == feed)
 
 
+def responses_near(source, path=None, cfg: RunConfig = DEFAULT) -> Tables:
+    """The tables with only the responses that the window can need: its days, and one more on each side for local days."""
+    t = tables_of(source, path)
+    start, end = cfg.window
+    day = dt.timedelta(days=1)
+    return t.replace(feed_responses=t.feed_responses.filter(F.col("day").between(F.lit(start - day), F.lit(end + day))))
+
+
 def with_json(pages: DataFrame) -> DataFrame:
     return pages.withColumn("v", F.try_parse_json("body"))
 
@@ -58,7 +68,9 @@ def sticky_id_lists(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """One order-id list per (merchant, day, slice) from the lowest page; unusable responses marked."""
     r = with_json(lowest_page(responses(source, path, "Sticky"), ["client_id", "day", "slice"]))
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & json_is_object(F.col("v"))
-    ids = F.coalesce(F.try_variant_get(F.col("v"), "$.order_id", "array<string>"), F.array().cast("array<string>"))
+    # parsed as text, so that a number keeps the digits it was written with
+    listed = F.from_json("body", "order_id array<string>")["order_id"]
+    ids = F.coalesce(listed, F.array().cast("array<string>"))
     return r.select(
         "client_id",
         "day",
@@ -85,7 +97,8 @@ def sticky_feed_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame
         .when(F.col("full.n_ids") < cap, F.col("full.n_ids"))
         .when(halves_ok, merged)
     )
-    truncated = split & halves_ok & ((F.col("am.n_ids") >= cap) | (F.col("pm.n_ids") >= cap))
+    capped = lambda half: F.coalesce(F.col(f"{half}.n_ids") >= cap, F.lit(False))
+    truncated = split & (capped("am") | capped("pm"))
     return g.select(
         "client_id",
         "day",
@@ -155,7 +168,7 @@ def konnektive_local_day_counts(source, path=None, cfg: RunConfig = DEFAULT) ->
     t = tables_of(source, path)
     start, end = cfg.window
     pages = with_json(responses(t, feed="Konnektive").filter(F.col("slice").isin(*KONNEKTIVE_SLICES)))
-    bad = failed() | ~json_is_object(F.col("v")) | F.coalesce(json_text(F.col("v"), "$.result") == "ERROR", F.lit(False))
+    bad = failed() | F.coalesce(json_text(F.col("v"), "$.result") == "ERROR", F.lit(False))
     walked = walk_pages(pages, ["client_id", "day", "slice"], bad)
     requested = walked.groupBy("client_id", "day").agg(
         F.bool_or(
@@ -269,7 +282,7 @@ def vrio_counts(source, path=None, cfg: RunConfig = DEFAULT, profile: str = "uni
     all_days = pages.select("client_id", "day").distinct()
     pages = pages.filter(F.col("slice").isin(*VRIO_SLICES))
     is_error = F.coalesce(json_text(F.col("v"), "$.result") == "ERROR", F.lit(False))
-    bad = failed() | ~json_is_object(F.col("v"))
+    bad = failed()
     walked = walk_pages(pages.withColumn("_bad", bad), ["client_id", "day", "slice"], bad | is_error)
     at_stop = F.col("page") == F.col("stop_page")
     lowest_of_1 = (F.col("slice") == "1") & (F.col("page") == F.col("first_page"))
@@ -342,7 +355,7 @@ def paysight_walk(source, path=None, cfg: RunConfig = DEFAULT, profile: str = "u
     """
     pages = with_json(responses(source, path, "Paysight"))
     v = F.col("v")
-    bad = failed() | ~json_is_object(v)
+    bad = failed()
     success = F.coalesce(F.try_variant_get(v, "$.success", "boolean"), F.lit(False))
     more = F.coalesce(F.try_variant_get(v, "$.moreResults", "boolean"), F.lit(False))
     ends = bad | ~success | ~more

@@ -2,7 +2,7 @@ WITH s AS (
   SELECT m.id AS client_id, st.timezone AS raw
   FROM merchants m LEFT JOIN merchant_status st ON st.client_id = m.id
 ), zones AS (
-  SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%' AND name NOT LIKE 'posix/%' AND name NOT LIKE 'right/%'
+  SELECT name FROM pg_timezone_names() WHERE name NOT LIKE 'posix/%' AND name NOT LIKE 'right/%'
 )
 SELECT client_id, raw,
        CASE raw WHEN 'ICT' THEN 'Asia/Bangkok' WHEN 'EST' THEN 'America/New_York'

@@ -7,10 +7,7 @@ aligned to, so a merchant-day with no data anywhere still gets a verdict.
 
 from __future__ import annotations
 
-import datetime as dt
-import zoneinfo
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.config import DEFAULT, FEED_IDS, FEED_ZONE, RunConfig
@@ -110,9 +107,9 @@ def feed_routing(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     ).withColumn("agrees", F.coalesce(F.col("routed_feed") == F.col("id_feed"), F.lit(False)))
 
 
-def region_zone_names() -> list[str]:
-    """Region time-zone names (``Area/City`` and ``UTC``) known to the tz database."""
-    return sorted(z for z in zoneinfo.available_timezones() if "/" in z and not z.startswith(("posix/", "right/")))
+def region_zone_names(spark: SparkSession) -> list[str]:
+    """Time-zone names that Spark's conversions know, such as ``Asia/Tokyo`` and ``Japan``."""
+    return sorted(map(str, spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()))
 
 
 def merchant_timezones(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -120,7 +117,7 @@ def merchant_timezones(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame
     t = tables_of(source, path)
     spark = t.spark
     status = t.merchant_status.select("client_id", F.col("timezone").alias("raw"))
-    zones = F.broadcast(spark.createDataFrame([(z,) for z in region_zone_names()], "valid_zone string"))
+    zones = F.broadcast(spark.createDataFrame([(z,) for z in region_zone_names(spark)], "valid_zone string"))
     alias = F.create_map(*[F.lit(x) for kv in ZONE_ALIASES.items() for x in kv])
     m = t.merchants.select(F.col("id").alias("client_id"))
     joined = m.join(status, "client_id", "left").join(zones, F.col("raw") == F.col("valid_zone"), "left")
@@ -145,8 +142,3 @@ def local_day_bounds(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
         F.convert_timezone(F.col("zone"), F.lit(FEED_ZONE), first).alias("start_ny"),
         F.convert_timezone(F.col("zone"), F.lit(FEED_ZONE), last).alias("end_ny"),
     )
-
-
-def window_days(cfg: RunConfig) -> list[dt.date]:
-    start, end = cfg.window
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

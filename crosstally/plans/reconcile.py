@@ -49,7 +49,7 @@ def sticky_inputs(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     deduped = landing.deduped_rows(t, cfg=cfg)
     counts = landing.landing_counts_from(spine, deduped)
     matches = landing.id_matches_from(spine, deduped, t.order_versions, availability_wide(t, cfg=cfg))
-    feed = feeds.sticky_feed_counts(t, cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
+    feed = feeds.sticky_feed_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
     return (
         spine.join(feed, KEYS, "left")
         .join(counts, KEYS, "left")
@@ -74,8 +74,8 @@ def three_way_verdict(rows: DataFrame, cfg: RunConfig = DEFAULT) -> DataFrame:
         .when(db_pass, F.lit("PASS"))
         .otherwise(F.lit("FAIL"))
     )
-    reached_blob = ~(feed_err | landing_err)
-    reached_db = reached_blob & ~blob_fail & ~wh_err
+    reached_blob = ~(feed_err | landing_err) & (blob_fail | ~wh_err)
+    reached_db = reached_blob & ~blob_fail
     return rows.select(
         *KEYS,
         status.alias("core_status"),
@@ -103,10 +103,10 @@ def two_way_inputs(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Kon
     spine = check_spine(t, cfg=cfg, feed=feed)
     wh = warehouse_daily_counts(t, cfg=cfg)
     if feed == "Konnektive":
-        fc = feeds.konnektive_feed_totals(t, cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
+        fc = feeds.konnektive_feed_totals(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
         wc = wh.select(*KEYS, F.col("raw_konnektive").alias("warehouse_count"))
     elif feed == "VRIO":
-        fc = feeds.vrio_line_item_counts(t, cfg=cfg).select(*KEYS, F.col("non_test_items").alias("feed_count"))
+        fc = feeds.vrio_line_item_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("non_test_items").alias("feed_count"))
         wc = wh.select(*KEYS, F.col("vrio_orders").alias("warehouse_count"))
     else:
         raise ValueError(f"two-way reconciliation covers Konnektive and VRIO, not {feed!r}")
@@ -142,7 +142,7 @@ def two_way_reconciliation(source, path=None, cfg: RunConfig = DEFAULT, feed: st
 def paysight_inputs(source, path=None, cfg: RunConfig = DEFAULT, profile: str = "unified") -> DataFrame:
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed="Paysight")
-    fc = feeds.paysight_counts(t, cfg=cfg, profile=profile).select(
+    fc = feeds.paysight_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg, profile=profile).select(
         *KEYS, F.col("total_rows").alias("feed_total"), F.col("order_rows").alias("feed_count")
     )
     wh = warehouse_daily_counts(t, cfg=cfg).select(
@@ -262,11 +262,17 @@ def combine(spine: DataFrame, core: DataFrame, mirrors: DataFrame, feed: str) ->
     )
 
 
+def mirror_key(cfg: RunConfig) -> str:
+    """Under this name a set of tables keeps the mirror checks of a window that several feeds share."""
+    return "mirrors {} {}".format(*cfg.window)
+
+
 def verify_details(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
     """verify_client_days plus the landing counts of the Sticky core check (null for other feeds)."""
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed=feed)
-    return combine(spine, core_check(t, cfg=cfg, feed=feed), mirror_reconciliation(t, cfg=cfg), feed)
+    mirrors = t.derived(mirror_key(cfg), lambda: mirror_reconciliation(t, cfg=cfg))
+    return combine(spine, core_check(t, cfg=cfg, feed=feed), mirrors, feed)
 
 
 def verify_client_days(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
@@ -289,17 +295,17 @@ def layer_counts_aligned(source, path=None, cfg: RunConfig = DEFAULT, feed: str
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed=feed).select(*KEYS)
     if feed == "Sticky":
-        fc = feeds.sticky_feed_counts(t, cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
+        fc = feeds.sticky_feed_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
         lt = landing.landing_counts_from(spine, landing.deduped_rows(t, cfg=cfg)).select(
             *KEYS, F.col("total").alias("landing_total")
         )
     else:
         if feed == "Konnektive":
-            fc = feeds.konnektive_feed_totals(t, cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
+            fc = feeds.konnektive_feed_totals(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
         elif feed == "VRIO":
-            fc = feeds.vrio_line_item_counts(t, cfg=cfg).select(*KEYS, F.col("non_test_items").alias("feed_count"))
+            fc = feeds.vrio_line_item_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("non_test_items").alias("feed_count"))
         elif feed == "Paysight":
-            fc = feeds.paysight_feed_counts(t, cfg=cfg).select(*KEYS, F.col("order_rows").alias("feed_count"))
+            fc = feeds.paysight_feed_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("order_rows").alias("feed_count"))
         else:
             raise ValueError(f"unknown feed {feed!r}")
         lt = spine.select(*KEYS, F.lit(None).cast("bigint").alias("landing_total"))

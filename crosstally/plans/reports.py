@@ -20,18 +20,15 @@ BAD = ("FAIL", "ERROR")
 
 def rollup_statuses(rows: DataFrame) -> DataFrame:
     """PASS, FAIL and ERROR counts per merchant, plus an overall row whose client_id is null."""
-    g = rows.rollup("client_id").agg(
-        F.grouping_id().alias("gid"),
-        F.count_distinct("client_id").alias("n_merchants"),
-        F.count(F.lit(1)).alias("days"),
-        F.count_if(F.col("status") == "PASS").alias("passed"),
-        F.count_if(F.col("status") == "FAIL").alias("failed"),
-        F.count_if(F.col("status") == "ERROR").alias("errored"),
+    names = {"PASS": "passed", "FAIL": "failed", "ERROR": "errored"}
+    per = rows.groupBy("client_id").agg(
+        F.count("*").alias("days"), *[F.count_if(F.col("status") == s).alias(name) for s, name in names.items()]
     )
-    return g.select(
-        "client_id",
-        F.when(F.col("gid") == 1, F.col("n_merchants")).cast("bigint").alias("merchants"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("days", "passed", "failed", "errored")],
+    # a sum over no merchants still gives the overall row
+    overall = per.agg(F.count("*").alias("merchants"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per.columns[1:]])
+    null = F.lit(None).cast("bigint")
+    return per.select("client_id", null.alias("merchants"), *per.columns[1:]).unionByName(
+        overall.select(null.alias("client_id"), *overall.columns)
     )
 
 

@@ -52,24 +52,23 @@ def run_feed_verification(
     """
     t = tables_of(source, path)
     cfg.window  # rejects a reversed window before any plan is built
-    first = reconcile.verify_client_days(t, cfg=cfg, feed=feed)
-    rows = first
+    rows = first = reconcile.verify_details(t, cfg=cfg, feed=feed)
     if refetch is not None and cfg.retries > 0:
         attempts = first.withColumn("attempt", F.lit(1))
         current = first
         for attempt in range(2, cfg.retries + 2):
             errors = current.filter(F.col("status") == "ERROR").select(*KEYS)
             fresh: Tables = refetch(attempt, errors)
-            current = reconcile.verify_client_days(fresh, cfg=cfg, feed=feed).join(errors, KEYS, "left_semi")
+            current = reconcile.verify_details(fresh, cfg=cfg, feed=feed).join(errors, KEYS, "left_semi")
             attempts = attempts.unionByName(current.withColumn("attempt", F.lit(attempt)))
-        rows = reports.settle_attempts(attempts, cfg.retries).select(*reconcile.VERIFY_COLUMNS)
+        rows = reports.settle_attempts(attempts, cfg.retries)
+    details, rows = rows, rows.select(*reconcile.VERIFY_COLUMNS)
     out = RunOutputs(rows)
     out.outputs["skipped"] = skipped_merchants(t, cfg=cfg, feed=feed)
     out.outputs["digest"] = reports.digest(rows)
     out.outputs["gate"] = reports.gate(rows)
     if export:
         folder = sinks.output_folder(t.spark, f"verification_report/{feed}", out_dir)
-        details = reconcile.verify_details(t, cfg=cfg, feed=feed)
         out.outputs["report"] = sinks.write_report(reports.report_rows(details), folder)
         out.written["report"] = folder
     return out
@@ -81,21 +80,31 @@ def feed_verification_run(source, path=None, cfg: RunConfig = DEFAULT, feed: str
 
 
 def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = True, out_dir: str | None = None) -> RunOutputs:
-    """All four feeds in sequence; a feed whose plan cannot be built is reported and the others still run."""
+    """All four feeds in sequence; a feed that fails is reported and the others still run.
+
+    With ``archive`` each feed is carried out and stored in its turn. Without it the plans run later, as one, so that
+    only a feed whose plan cannot be built is set apart. The mirror checks do not depend on the feed and run once.
+    """
     t = tables_of(source, path)
+    if archive:
+        mirrors = reconcile.mirror_reconciliation(t, cfg=cfg)
+        try:
+            stored = sinks.write_report(mirrors, sinks.output_folder(t.spark, "daily_run/mirrors", out_dir))
+            t.derived(reconcile.mirror_key(cfg), lambda: stored)
+        except Exception:  # the feeds then meet the same failure one by one, and report it
+            pass
     parts, gates, errors = [], [], {}
     written = {}
     for feed in FEEDS:
         try:
-            run = run_feed_verification(t, cfg=cfg, feed=feed)
+            rows = run_feed_verification(t, cfg=cfg, feed=feed).rows
+            if archive:
+                folder = sinks.output_folder(t.spark, f"daily_run/{feed}", out_dir)
+                rows = sinks.write_report(rows, folder)
+                written[feed] = folder
         except Exception as exc:  # one broken feed must not stop the others
             errors[feed] = repr(exc)
             continue
-        rows = run.rows
-        if archive:
-            folder = sinks.output_folder(t.spark, f"daily_run/{feed}", out_dir)
-            rows = sinks.write_report(rows, folder)
-            written[feed] = folder
         parts.append(rows)
         gates.append(reports.gate(rows).withColumn("feed", F.lit(feed)))
     if not parts:
@@ -136,19 +145,41 @@ def merge_verified_flag(status: DataFrame, results: DataFrame, profile: str = "u
     return j.select(*[value.alias(c) if c == "data_verified" else F.col(c) for c in status.columns], changed.alias("changed"))
 
 
-def verified_flag_merge(source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky") -> DataFrame:
-    """New merchant_status snapshot from one feed's verification results."""
+def current_status(t: Tables, out_dir: str | None) -> DataFrame:
+    """The merchant_status that a job starts from: the newest snapshot under ``out_dir``, else the input table.
+
+    Jobs that share an output folder thus build on each other's flags; a job without one judges its input alone.
+    """
+    if out_dir:
+        try:
+            return sinks.latest_version(t.spark, sinks.output_folder(t.spark, "merchant_status", out_dir), MERCHANT_STATUS)
+        except FileNotFoundError:
+            pass
+    return t.merchant_status
+
+
+def update_flags(t: Tables, results: DataFrame, profile: str, dry_run: bool, out_dir: str | None, out: RunOutputs) -> DataFrame:
+    """Merge the flags of a run and, unless it is a dry run, write the new snapshot. Returns the merged rows."""
+    merged = merge_verified_flag(current_status(t, out_dir), results, profile, dry_run)
+    merged = sinks.write_report(merged, sinks.output_folder(t.spark, "flag_changes", out_dir))
+    out.outputs["status_change"] = merged
+    if not dry_run:
+        folder = sinks.output_folder(t.spark, "merchant_status", out_dir)
+        out.outputs["status"] = sinks.write_report(merged.select(*MERCHANT_STATUS.fieldNames()), folder)
+        out.written["status"] = folder
+    return merged
+
+
+def verified_flag_merge(
+    source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky", out_dir: str | None = None
+) -> DataFrame:
+    """New merchant_status snapshot from one feed's verification results, written as a new version."""
     t = tables_of(source, path)
     results = reconcile.verify_client_days(t, cfg=cfg, feed=feed)
-    merged = merge_verified_flag(t.merchant_status, results, cfg.profile, cfg.dry_run)
+    merged = update_flags(t, results, cfg.profile, cfg.dry_run, out_dir, RunOutputs(results))
     return merged.select("client_id", "timezone", "data_verified", "changed")
 
 
-def write_status_snapshot(merged: DataFrame, folder: str) -> DataFrame:
-    """Append the new merchant_status state as a version of the status folder."""
-    return sinks.write_report(merged.select(*MERCHANT_STATUS.fieldNames()), folder)
-
-
 def run_verification_with_flag(
     source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky", out_dir: str | None = None
 ) -> RunOutputs:
@@ -156,13 +187,9 @@ def run_verification_with_flag(
     results = reconcile.verify_client_days(t, cfg=cfg, feed=feed)
     results_folder = sinks.output_folder(t.spark, f"verification_results/{feed}", out_dir)
     results = sinks.write_report(results, results_folder)
-    merged = merge_verified_flag(t.merchant_status, results, "unified", cfg.dry_run)
-    out = RunOutputs(merged.select("client_id", "data_verified", "changed"))
-    out.written["results"] = results_folder
-    if not cfg.dry_run:
-        folder = sinks.output_folder(t.spark, "merchant_status", out_dir)
-        out.outputs["status"] = write_status_snapshot(merged, folder)
-        out.written["status"] = folder
+    out = RunOutputs(results, written={"results": results_folder})
+    merged = update_flags(t, results, "unified", cfg.dry_run, out_dir, out)
+    out.rows = merged.select("client_id", "data_verified", "changed")
     out.outputs["gate"] = reports.gate(results)
     return out
 
@@ -191,17 +218,11 @@ def coverage_verdict(rows: DataFrame, cfg: RunConfig) -> DataFrame:
 
 def _standalone_steps(t: Tables, rows: DataFrame, cfg: RunConfig, job: str, out_dir: str | None) -> RunOutputs:
     """Write the report, update data_verified from the latest non-ERROR day unless dry run, and gate."""
-    out = RunOutputs(rows)
     folder = sinks.output_folder(t.spark, f"{job}/report", out_dir)
-    out.outputs["report"] = sinks.write_report(rows, folder)
-    out.written["report"] = folder
+    rows = sinks.write_report(rows, folder)
+    out = RunOutputs(rows, {"report": rows}, {"report": folder})
     verdicts = rows.select(*KEYS, "status", (F.col("status") == "PASS").alias("is_verified"))
-    merged = merge_verified_flag(t.merchant_status, verdicts, "standalone", cfg.dry_run)
-    out.outputs["status_change"] = merged
-    if not cfg.dry_run:
-        sfolder = sinks.output_folder(t.spark, "merchant_status", out_dir)
-        out.outputs["status"] = write_status_snapshot(merged, sfolder)
-        out.written["status"] = sfolder
+    update_flags(t, verdicts, "standalone", cfg.dry_run, out_dir, out)
     out.outputs["gate"] = reports.gate(rows)
     return out
 
@@ -209,7 +230,7 @@ def _standalone_steps(t: Tables, rows: DataFrame, cfg: RunConfig, job: str, out_
 def run_konnektive_coverage(source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> RunOutputs:
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed="Konnektive").select(*KEYS)
-    fc = feeds.konnektive_local_day_counts(t, cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
+    fc = feeds.konnektive_local_day_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
     wh = warehouse_daily_counts(t, cfg=cfg).select(*KEYS, F.col("orders_rows").alias("warehouse_count"))
     rows = coverage_verdict(spine.join(fc, KEYS, "left").join(wh, KEYS, "left"), cfg)
     return _standalone_steps(t, rows, cfg, "konnektive_coverage_run", out_dir)
@@ -223,7 +244,7 @@ def konnektive_coverage_run(source, path=None, cfg: RunConfig = DEFAULT) -> Data
 def run_vrio_coverage(source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> RunOutputs:
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed="VRIO").select(*KEYS)
-    fc = feeds.vrio_counts(t, cfg=cfg, profile="standalone").select(*KEYS, F.col("non_test_items").alias("feed_count"))
+    fc = feeds.vrio_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg, profile="standalone").select(*KEYS, F.col("non_test_items").alias("feed_count"))
     wh = warehouse_daily_counts(t, cfg=cfg).select(*KEYS, F.col("vrio_orders").alias("warehouse_count"))
     rows = coverage_verdict(spine.join(fc, KEYS, "left").join(wh, KEYS, "left"), cfg)
     return _standalone_steps(t, rows, cfg, "vrio_coverage_run", out_dir)
@@ -308,15 +329,23 @@ def merge_account_sheet(records: DataFrame, parsed: DataFrame, subs: DataFrame,
     )
 
 
+def run_account_sheet(
+    source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None, client_bands: dict | None = None
+) -> RunOutputs:
+    """Write the new account sheet, and list the billed merchants that have no record on it."""
+    t = tables_of(source, path)
+    records, subs = billing.account_sheet_records(t, cfg=cfg), billing.billable_subscriptions(t, cfg=cfg)
+    sheet = merge_account_sheet(t.account_records, records, subs, billing.revenue_tiers(t, cfg=cfg, client_bands=client_bands))
+    folder = sinks.output_folder(t.spark, "account_sheet", out_dir)
+    missing = sinks.output_folder(t.spark, "merchants_without_record", out_dir)
+    out = RunOutputs(sinks.write_report(sheet, folder), written={"account_sheet": folder, "unmatched": missing})
+    out.outputs["unmatched"] = sinks.write_report(unmatched_report_merchants(subs, records), missing)
+    return out
+
+
 def account_sheet_merge(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """New account sheet state after writing revenue, tier and last payment date."""
-    t = tables_of(source, path)
-    return merge_account_sheet(
-        t.account_records,
-        billing.account_sheet_records(t, cfg=cfg),
-        billing.billable_subscriptions(t, cfg=cfg),
-        billing.revenue_tiers(t, cfg=cfg),
-    )
+    return run_account_sheet(source, path, cfg).rows
 
 
 def unmatched_report_merchants(report: DataFrame, parsed_records: DataFrame) -> DataFrame:
@@ -340,22 +369,20 @@ def revenue_report_rows(t: Tables, cfg: RunConfig) -> DataFrame:
     )
 
 
-def run_revenue_report(source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> RunOutputs:
+def run_revenue_report(
+    source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None, client_bands: dict | None = None
+) -> RunOutputs:
     t = tables_of(source, path)
-    rows = revenue_report_rows(t, cfg)
-    out = RunOutputs(rows)
     folder = sinks.output_folder(t.spark, "revenue_report", out_dir)
-    out.outputs["report"] = sinks.write_report(rows, folder)
-    out.written["report"] = folder
+    rows = sinks.write_report(revenue_report_rows(t, cfg), folder)
+    out = RunOutputs(rows, {"report": rows}, {"report": folder})
     out.outputs["grand_total"] = rows.select("client_id", "revenue").distinct().agg(
         F.sum("revenue").cast("decimal(18,2)").alias("grand_total")
     )
     # The account sheet is written in dry runs too; only billing changes are held back.
-    sheet = account_sheet_merge(t, cfg=cfg)
-    sfolder = sinks.output_folder(t.spark, "account_sheet", out_dir)
-    out.outputs["account_sheet"] = sinks.write_report(sheet, sfolder)
-    out.written["account_sheet"] = sfolder
-    out.outputs["unmatched"] = unmatched_report_merchants(rows, billing.account_sheet_records(t, cfg=cfg))
+    sheet = run_account_sheet(t, cfg=cfg, out_dir=out_dir, client_bands=client_bands)
+    out.outputs |= {"account_sheet": sheet.rows, "unmatched": sheet.outputs["unmatched"]}
+    out.written |= sheet.written
     return out
 
 
@@ -377,14 +404,15 @@ def price_changes(decision_rows: DataFrame) -> DataFrame:
     )
 
 
-def run_tier_change(source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None, price_ids=None) -> RunOutputs:
+def run_tier_change(
+    source, path=None, cfg: RunConfig = DEFAULT, out_dir: str | None = None, price_ids=None, client_bands: dict | None = None
+) -> RunOutputs:
+    """Decide all tiers, merchants in ``client_bands`` by their own bands, and write the price changes unless dry run."""
     t = tables_of(source, path)
-    detail = billing.tier_decision_rows(t, cfg=cfg, price_ids=price_ids)
-    decisions = detail.select(*billing.TIER_DECISION_COLUMNS)
-    out = RunOutputs(decisions)
     dfolder = sinks.output_folder(t.spark, "tier_decisions", out_dir)
-    out.outputs["decisions"] = sinks.write_report(decisions, dfolder)
-    out.written["decisions"] = dfolder
+    detail = sinks.write_report(billing.tier_decision_rows(t, cfg=cfg, price_ids=price_ids, client_bands=client_bands), dfolder)
+    decisions = detail.select(*billing.TIER_DECISION_COLUMNS)
+    out = RunOutputs(decisions, {"decisions": decisions}, {"decisions": dfolder})
     out.outputs["digest"] = billing.tier_digest(decisions, cfg.dry_run)
     changes = price_changes(detail)
     out.outputs["price_changes"] = changes

@@ -53,12 +53,12 @@ WITH roster AS (
 )
 SELECT client_id, day, core_status,
   CASE WHEN core_status = 'FAIL' AND blob_fail THEN 'API vs Blob' END AS step_failed,
-  CASE WHEN feed_count IS NOT NULL AND total IS NOT NULL THEN feed_count END AS feed_count,
-  CASE WHEN feed_count IS NOT NULL AND total IS NOT NULL THEN total END AS landing_total,
+  CASE WHEN core_status <> 'ERROR' THEN feed_count END AS feed_count,
+  CASE WHEN core_status <> 'ERROR' THEN total END AS landing_total,
   CASE WHEN core_status <> 'ERROR' AND NOT blob_fail THEN non_test END AS landing_non_test,
   CASE WHEN core_status <> 'ERROR' AND NOT blob_fail THEN test END AS landing_test,
   CASE WHEN core_status <> 'ERROR' AND NOT blob_fail THEN whc END AS warehouse_count,
-  CASE WHEN feed_count IS NOT NULL AND total IS NOT NULL THEN
+  CASE WHEN core_status <> 'ERROR' THEN
     CASE WHEN feed_count = 0 THEN CASE WHEN total = 0 THEN 100.0 ELSE 0.0 END ELSE total * 100.0 / feed_count END END AS feed_landing_pct,
   CASE WHEN core_status <> 'ERROR' AND NOT blob_fail THEN
     CASE WHEN ref = 0 THEN 100.0 ELSE lo * 100.0 / ref END END AS landing_warehouse_pct

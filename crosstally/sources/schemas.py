@@ -114,6 +114,9 @@ FEED_RESPONSES = _schema(
     ("fetched_at", TimestampNTZType()),
 )
 
+# A repeated fetch of a merchant-day; its number counts from 2.
+FEED_REFETCHES = StructType([*FEED_RESPONSES.fields, StructField("attempt", IntegerType(), True)])
+
 DISPUTE_EVENTS = _schema(
     ("event_id", LongType()),
     ("client_id", LongType()),
@@ -142,6 +145,8 @@ TABLES: dict[str, StructType] = {
     "enriched_orders": ENRICHED_ORDERS,
     "staging_rows": STAGING_ROWS,
     "feed_responses": FEED_RESPONSES,
+    "feed_refetches": FEED_REFETCHES,
+    "peak_responses": FEED_RESPONSES,
     "dispute_events": DISPUTE_EVENTS,
     "billing_subscriptions": BILLING_SUBSCRIPTIONS,
     "account_records": ACCOUNT_RECORDS,

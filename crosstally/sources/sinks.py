@@ -1,9 +1,9 @@
 """Writing reports, snapshots and decision tables.
 
-Every write adds a new version under the target folder as a ``run_id=<id>``
-partition, appended, so a write never deletes what a folder already holds and
-a half-written run is never read: readers take one run id. Run ids sort by
-time, so the newest version is the largest id.
+Every write adds a new version under the target folder, in a folder of its own
+named ``run_id=<id>``, so a write never deletes what a folder already holds.
+Readers take the newest finished version: run ids sort by time, and a
+half-written version has no mark of success.
 
 Outputs go to a folder the caller names, or else under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``). A session without one gets a
@@ -18,10 +18,15 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run_id"
+
+#: Text comes back as it was: padded, empty, or with quotes and line breaks; null is written \\N.
+CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True,
+    "nullValue": "\\N",
+}
 _LOCAL_ROOT: dict[int, str] = {}
 
 
@@ -40,8 +45,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """``out_dir`` when given, else ``<shared root>/crosstally/<job>``."""
-    return out_dir if out_dir else os.path.join(shared_root(spark), "crosstally", job)
+    """The job's own folder, under ``out_dir`` when given, else under the shared root."""
+    return os.path.join(out_dir or os.path.join(shared_root(spark), "crosstally"), job)
 
 
 def new_run_id() -> str:
@@ -49,14 +54,21 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def version_path(folder: str, run_id: str) -> str:
+    return f"{folder.rstrip('/')}/{RUN_COLUMN}={run_id}"
+
+
 def write_version(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str | None = None) -> str:
-    """Append ``df`` as a new version of ``folder`` and return its run id."""
+    """Write ``df`` as a new version of ``folder`` and return its run id.
+
+    Spark adds a ``_SUCCESS`` file to a version once all its files are in place; readers see no version without one.
+    """
     run_id = run_id or new_run_id()
-    writer = df.withColumn(RUN_COLUMN, F.lit(run_id)).write.mode("append").partitionBy(RUN_COLUMN)
+    path = version_path(folder, run_id)
     if fmt == "parquet":
-        writer.parquet(folder)
+        df.write.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).csv(folder)
+        df.write.options(header=True, **CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return run_id
@@ -64,31 +76,27 @@ def write_version(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str
 
 def read_version(spark: SparkSession, folder: str, schema: StructType, run_id: str, fmt: str = "parquet") -> DataFrame:
     """Read one version of a folder back with its declared schema."""
-    reader = spark.read.schema(StructType(list(schema.fields) + [_run_field()])).option("basePath", folder)
-    part = f"{folder.rstrip('/')}/{RUN_COLUMN}={run_id}"
-    df = reader.option("header", True).csv(part) if fmt == "csv" else reader.parquet(part)
-    return df.drop(RUN_COLUMN)
-
-
-def _run_field() -> StructField:
-    return StructField(RUN_COLUMN, StringType(), True)
+    reader, path = spark.read.schema(schema), version_path(folder, run_id)
+    return reader.options(header=True, **CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
 
 
 def run_ids(spark: SparkSession, folder: str) -> list[str]:
-    """Run ids of the committed versions in ``folder``, oldest first (directory listing only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    """Run ids of the finished versions in ``folder``, oldest first (directory listing only)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{RUN_COLUMN}="
     if not fs.exists(hpath):
         return []
-    prefix = f"{RUN_COLUMN}="
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    paths = [status.getPath() for status in fs.listStatus(hpath) if status.getPath().getName().startswith(prefix)]
+    finished = [p for p in paths if fs.exists(p.suffix("/_SUCCESS"))]
+    return sorted(p.getName().removeprefix(prefix) for p in finished)
 
 
-def latest_version(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """The newest version of a folder, reading only that version's files."""
-    ids = run_ids(spark, folder)
+def latest_version(
+    spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet", below: str | None = None
+) -> DataFrame:
+    """The newest version of a folder, or the newest with a run id below ``below``."""
+    ids = [run_id for run_id in run_ids(spark, folder) if below is None or run_id < below]
     if not ids:
         raise FileNotFoundError(folder)
     return read_version(spark, folder, schema, ids[-1], fmt)
