@@ -103,11 +103,9 @@ def account_sheet_records(source, path=None, cfg: RunConfig = DEFAULT) -> DataFr
 
 
 def revenue_rows(enriched: DataFrame) -> DataFrame:
-    """Approved sale rows of the revenue row kinds, refund-alert order rows excluded."""
-    refund_alert = (F.col("row_kind") == "order") & (F.col("kind") == "refund") & (F.col("refund_type") == "Refund Alert")
+    """Approved sale rows of the revenue row kinds."""
     return enriched.filter(
         F.col("row_kind").isin(*REVENUE_ROW_KINDS)
-        & ~F.coalesce(refund_alert, F.lit(False))
         & (F.col("kind") == "sale")
         & F.coalesce(F.col("is_approved"), F.lit(False))
     )

@@ -1,6 +1,5 @@
 SELECT client_id, date, coalesce(sum(order_total), 0) AS revenue, count(DISTINCT order_id) AS orders
 FROM enriched_orders
 WHERE row_kind IN ('order', 'alert_orphan', 'alert_event')
-  AND NOT coalesce(row_kind = 'order' AND kind = 'refund' AND refund_type = 'Refund Alert', false)
   AND kind = 'sale' AND is_approved AND date IS NOT NULL
 GROUP BY 1, 2

@@ -153,7 +153,8 @@ def current_rows_per_order(order_versions: DataFrame) -> DataFrame:
 def id_matches_from(spine: DataFrame, deduped: DataFrame, order_versions: DataFrame, avail: DataFrame) -> DataFrame:
     """Warehouse rows matching each merchant-day's non-test landing ids, any sale date."""
     ids = landing_ids(deduped)
-    per_order = current_rows_per_order(order_versions)
+    merchants = spine.select("client_id").distinct()
+    per_order = current_rows_per_order(order_versions.join(merchants, "client_id", "left_semi"))
     m = ids.join(per_order, ["client_id", "order_id"], "left")
     per_day = m.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("landing_ids"),

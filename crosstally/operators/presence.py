@@ -54,8 +54,10 @@ def active_named(source, path=None) -> DataFrame:
     return m.filter(is_active(m)).select(F.col("id").alias("client_id"), "name")
 
 
-def _last_event(source, path, kind: str, end: dt.date) -> DataFrame:
-    ev = events_of(source, path, kind).filter(F.col("event_date") <= F.lit(end))
+def _last_event(source, path, kind: str, end: dt.date, days: int) -> DataFrame:
+    """Each merchant's latest event of the last ``days`` days."""
+    start = end - dt.timedelta(days=days - 1)
+    ev = events_of(source, path, kind).filter(F.col("event_date").between(F.lit(start), F.lit(end)))
     return ev.groupBy("client_id").agg(F.max("event_date").alias("last_event"))
 
 
@@ -63,7 +65,7 @@ def silent_merchants(source, path=None, cfg: RunConfig = DEFAULT, kind: str = "a
     """Active merchants with no event of the kind on any day of each trailing window."""
     t = tables_of(source, path)
     end = cfg.monitor_end
-    active = active_named(t).join(_last_event(t, None, kind, end), "client_id", "left")
+    active = active_named(t).join(_last_event(t, None, kind, end, max(cfg.presence_windows)), "client_id", "left")
     windows = F.explode(F.array(*[F.lit(w) for w in cfg.presence_windows])).alias("window_days")
     per_window = active.select("client_id", "name", "last_event", windows)
     first_day = F.date_sub(F.lit(end), F.col("window_days") - 1)
@@ -116,7 +118,7 @@ def presence_summary(source, path=None, cfg: RunConfig = DEFAULT, kind: str = "a
     t = tables_of(source, path)
     end = cfg.monitor_end
     windows = sorted(cfg.presence_windows)
-    active = active_named(t).join(_last_event(t, None, kind, end), "client_id", "left")
+    active = active_named(t).join(_last_event(t, None, kind, end, max(cfg.presence_windows)), "client_id", "left")
 
     def first(w: int) -> dt.date:
         return end - dt.timedelta(days=w - 1)

@@ -1,7 +1,6 @@
 WITH s AS (
   SELECT client_id, sum(order_total) AS s FROM enriched_orders
   WHERE row_kind IN ('order', 'alert_orphan', 'alert_event')
-    AND NOT coalesce(row_kind = 'order' AND kind = 'refund' AND refund_type = 'Refund Alert', false)
     AND kind = 'sale' AND is_approved AND date BETWEEN DATE '2026-04-01' AND DATE '2026-05-01'
   GROUP BY 1
 ), r AS (
