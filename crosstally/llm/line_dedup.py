@@ -103,7 +103,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     longest = F.greatest(F.length("text"), F.length("other"))
     most = F.floor((1 - EDIT_SIMILARITY) * longest + 1e-9).cast("int")
     met = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
-    links = met.where(F.call_function("levenshtein", F.col("text"), F.col("other"), most) >= 0)
+    # the cost grows with the edits allowed, and most alike lines need few: allow more only where fewer don't do
+    within = [F.call_function("levenshtein", F.col("text"), F.col("other"), F.least(most, F.lit(n))) >= 0 for n in (8, 32, 128)]
+    links = met.where(reduce(lambda a, b: a | b, [*within, F.call_function("levenshtein", F.col("text"), F.col("other"), most) >= 0]))
     groups = connected_groups(links.select("a", "b"))
     grouped = distinct.join(groups.withColumnRenamed("id", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
