@@ -235,9 +235,17 @@ def near_copies(
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, of each group of near copies."""
-    kept = near_copies(docs).where("id = class_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one row of each group of near copies: that of the smallest ``doc_id``.
+
+    Rows that share an id are judged one by one. A row without an id stays unless it copies one that has an id, or
+    another without.
+    """
+    row = "row_of_group"
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_copies(keyed, row).select(F.col("id").alias(row), "class_id")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = keyed.select("doc_id", row).join(groups, row).groupBy("class_id").agg(best.alias("best")).select(f"best.{row}")
+    return keyed.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

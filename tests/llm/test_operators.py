@@ -128,6 +128,13 @@ def test_near_copies_match_all_pairs(spark, bucket_sets):
     assert shingle_join.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(30))
+    docs = [(1, text("a")), (1, text("a")), (2, text("a")), (None, text("a")), (None, text("b")), (None, text("c")), (None, text("c")), (3, text("d")), (3, text("e")), (None, None)]
+    kept = shingle_join.one_of_each_group(spark.createDataFrame(docs, DOCS)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, text("a")), (None, text("b")), (None, text("c")), (3, text("d")), (3, text("e")), (None, None)])
+
+
 def test_scores_are_probabilities_that_sum_to_one(spark, monkeypatch):
     rnd = random.Random(8)
     docs = [(k, " ".join(rnd.choices("aBcdefg", weights=(9, 5, 4, 3, 2, 1, 1), k=rnd.randint(0, 12)))) for k in range(300)] + [(300, None)]
