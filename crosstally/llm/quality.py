@@ -3,6 +3,7 @@
 Several heuristics, each often wrong or silent, vote on every text. Expectation-maximisation over the counts of vote
 patterns estimates how reliable each one is, and gives every pattern a probability of being good text. A linear scorer
 over hashed features learns these probabilities, and so also judges texts on which the heuristics say little.
+Well-written text can still be abusive, so toxicity has a score and a decision of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from crosstally.llm.common import add_result, binary_texts, table
+from crosstally.llm.toxicity import TOXIC, toxicity_of
 
 #: Hashed features of the linear scorer.
 FEATURES = 1 << 18
@@ -166,19 +168,25 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 
 def score_quality(docs: DataFrame, scorer: LinearScorer, text_column: str = "text") -> DataFrame:
-    """Every document as the struct ``row``, beside ``result.quality`` from 0 to 1; 0 for a text without words."""
+    """Every document as the struct ``row``, beside ``result.quality`` and ``result.toxicity``, both from 0 to 1.
+
+    Both are 0 for a text without words.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
     caches: list[_Features] = []
 
     def judge(texts: list[bytes]) -> pa.StructArray:
         cache = caches[0] if caches else caches.append(_Features()) or caches[0]
         scores = [shared.value.score(*features_of(t, cache)) if t.strip() else 0.0 for t in texts]
-        return pa.array([{"quality": s} for s in scores], pa.struct([("quality", pa.float64())]))
+        found = [{"quality": s, "toxicity": toxicity_of(t)} for s, t in zip(scores, texts, strict=True)]
+        return pa.array(found, pa.struct([("quality", pa.float64()), ("toxicity", pa.float64())]))
 
-    return add_result(docs, text_column, StructType([StructField("quality", DoubleType())]), judge)
+    result = StructType([StructField("quality", DoubleType()), StructField("toxicity", DoubleType())])
+    return add_result(docs, text_column, result, judge)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """``quality`` of every document, and whether it is good enough to keep."""
+    """``quality`` and ``toxicity`` of every document, and whether to keep it: good enough, and not toxic."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return score_quality(docs, train(docs)).select("row.doc_id", "result.quality", (F.col("result.quality") >= GOOD).alias("keep"))
+    keep = (F.col("result.quality") >= GOOD) & (F.col("result.toxicity") < TOXIC)
+    return score_quality(docs, train(docs)).select("row.doc_id", "result.quality", "result.toxicity", keep.alias("keep"))

@@ -188,6 +188,19 @@ def test_quality_learns_from_heuristics_alone(spark):
     assert quality.train(frame.limit(0)).score(np.array([1]), np.array([1.0])) == 0.5
 
 
+def test_abusive_texts_are_not_kept(spark, tmp_path):
+    rnd = random.Random(13)
+    word = lambda: "".join(rnd.choices("aeioulmnrst", k=rnd.randint(2, 9)))
+    good = lambda: " ".join(f"{word()}." if k % 9 == 8 else word() for k in range(60))
+    # made up for the test
+    abusive = ["you are a worthless clown", "What an IDIOT", "du Arschloch", "ENFOIRÉ", "just go die", "pathetic, stupid trash"]
+    harmless = ["the trash is collected on monday", "a clown came to the party", "you can die of thirst there"]
+    docs = [(k, f"{good()} {t}. {good()}") for k, t in enumerate(abusive + harmless)] + [(k, good()) for k in range(20, 90)]
+    spark.createDataFrame([*docs, (90, "idiot. " + good() * 50)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r.doc_id for r in quality.document_quality(spark, str(tmp_path)).where("keep").collect()}
+    assert kept == {*range(len(abusive), len(docs) - 70), *range(20, 91)}
+
+
 def test_url_rules_match_direct_comparison(spark):
     hosts = ["example.org", "a.example.org", "notexample.org", "EXAMPLE.org", "x.com", "com", "b.net", "org"]
     paths = ["", "/", "/es/1", "/en/1", "/en/12?x=/es/", "/en/2", "/fr/", "/de/x#y", "/de", "/shop/cart/", "?q=a://b/c"]
