@@ -1,14 +1,14 @@
 """Fuzzy deduplication of text lines, in DataFrame operations alone.
 
 Lines are compared in lower case, without the white space around them. Equal ones are one line from the start. Each
-distinct line has a SimHash of its words; lines that agree in two of its five blocks are candidates, and are linked if
-few bits differ and their edit similarity is high. Of each connected group, only the first occurrence stays.
+distinct line draws some of its words by seeded hashes, long words more often, so that alike lines mostly draw the same.
+Lines that agree in four draws of one band are candidates, and are linked if their edit similarity is high. Of each
+connected group, only the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,18 +18,14 @@ from crosstally.llm.groups import connected_groups
 
 #: Share of characters that two lines have in common after the fewest edits.
 EDIT_SIMILARITY = 0.8
-#: Fingerprint bits that may differ before the lines themselves are compared.
-DIFFERENT_BITS = 8
-#: Letters of the words that a fingerprint is made of, at least.
-WORD_LETTERS = 4
-BLOCKS = (13, 13, 13, 12, 12)
+#: Draws of a band, and bands for each slope. Two lines that differ in whole words and are just similar enough have 2/3 of
+#: the letters of all their words in common, and so agree in each draw with that probability, and in one of the 15 bands
+#: with 0.90. Two bands share one draw at most.
+BAND_DRAWS, BANDS_A_SLOPE, SLOPES = 4, 5, 3
+BANDS = [[BANDS_A_SLOPE * x + (slope * x + k) % BANDS_A_SLOPE for x in range(BAND_DRAWS)] for slope in range(SLOPES) for k in range(BANDS_A_SLOPE)]
 #: Candidate lines whose places are sent to every executor, at most; more are found by a shuffle.
 BROADCAST_LINES = 1_000_000
 
-#: Three counters of 21 bits fit a long, so 21 longs count the 63 fingerprint bits over up to two million words.
-_LANES, _LANE_BITS = 3, 21
-_ONES = sum(1 << _LANE_BITS * k for k in range(_LANES))
-
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``id``, ``line_no`` and normalised ``text`` of all lines that have a letter or digit."""
@@ -37,53 +33,54 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("text", F.lower(F.trim("text")))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``id``, ``line_no``, ``line`` (a hash of the text) and ``print``, its SimHash.
+def _draws(lines: DataFrame) -> DataFrame:
+    """``id``, ``line_no``, ``line`` (a hash of the text), its ``size`` and ``draws``: for each seed, the least hash of a word.
 
-    Each bit of a SimHash is the majority of that bit in the hashes of the words, without the short ones that all lines
-    share; a line of only those has its own hash. Words are rows here, so that the counting compiles to one loop.
-    """
-    words = lines.select("id", "line_no", F.xxhash64("text").alias("line"), F.explode(F.split("text", " ")).alias("word"))
-    hashed = words.select("id", "line_no", "line", F.when(F.length("word") >= WORD_LETTERS, F.xxhash64("word")).alias("h"))
-    counts = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"c{k}") for k in range(_LANE_BITS)]
-    counted = hashed.groupBy("id", "line_no", "line").agg(F.count("h").alias("n"), *counts)
-    lane = F.lit((1 << _LANE_BITS) - 1)
-    bits = [
-        F.when(2 * F.shiftright(f"c{k}", _LANE_BITS * at).bitwiseAND(lane) > F.col("n"), F.lit(1 << k + _LANE_BITS * at)).otherwise(F.lit(0).cast("long"))
-        for at in range(_LANES)
-        for k in range(_LANE_BITS)
-    ]
-    simhash = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    return counted.select("id", "line_no", "line", F.when(F.col("n") > 0, simhash).otherwise(F.col("line")).alias("print"))
-
-
-def _block_keys(fingerprint: Column) -> Column:
-    """One key for each two blocks: lines that differ in three blocks at most share one."""
-    starts = [sum(BLOCKS[:k]) for k in range(len(BLOCKS))]
-    part = lambda k: F.shiftright(fingerprint, starts[k]).bitwiseAND(F.lit((1 << BLOCKS[k]) - 1))
-    pairs = list(combinations(range(len(BLOCKS)), 2))
-    keys = (F.shiftleft(F.shiftleft(part(a), 13).bitwiseOR(part(b)), 4) + F.lit(n) for n, (a, b) in enumerate(pairs))
-    return F.array(*(k.cast("int") for k in keys))
-
-
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct lines that share a block key and differ in few bits.
-
-    Within a key, all lines meet the one with the smallest hash. Those that differ too much from it meet all the others
-    too, so large groups of alike lines take one comparison a line, and no two groups that a link would join stay apart.
+    Hashes are divided by the length of the word, so a word is drawn about as often as it has letters. Words are rows
+    here, so that the minima compile to one loop.
     """
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DIFFERENT_BITS
-    keyed = lines.select("line", "print", F.explode(_block_keys(F.col("print"))).alias("key"))
+    words = lines.select("id", "line_no", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.explode(F.split("text", r"\s+")).alias("word"))
+    hashed = words.where("word <> ''").select("id", "line_no", "line", "size", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
+    least = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 32).cast("double") / F.col("n")).cast("int").alias(f"d{k}") for k in range(BAND_DRAWS * BANDS_A_SLOPE)]
+    drawn = hashed.groupBy("id", "line_no", "line", "size").agg(*least)
+    return drawn.select("id", "line_no", "line", "size", F.array(*drawn.columns[4:]).alias("draws"))
+
+
+def _met(lines: DataFrame) -> DataFrame:
+    """``key``, ``line`` and ``size`` of the lines that share a band with others, beside the ``lead`` of the band."""
+    keys = F.array(*(F.xxhash64(F.lit(n), *(F.col("draws")[k] for k in band)) for n, band in enumerate(BANDS)))
+    keyed = lines.select("line", "size", F.explode(keys).alias("key"))
     order = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    met = keyed.select("key", "line", "print", F.first("line").over(order).alias("lead"), F.first("print").over(order).alias("lead_print"))
-    met = stored(met.where("line <> lead"), "line-blocks")
-    with_lead = met.where(near("print", "lead_print")).select(F.col("line").alias("a"), F.col("lead").alias("b"))
-    others = met.select("key", F.col("line").alias("other"), F.col("print").alias("other_print"))
-    apart = met.where(~near("print", "lead_print")).select("key", "line", "print")
-    rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & near("print", "other_print"))
-    return with_lead.unionByName(rest.select(F.col("line").alias("a"), F.col("other").alias("b"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
+    return keyed.withColumns({"lead": F.first("line").over(order), "lead_size": F.first("size").over(order)}).where("line <> lead")
+
+
+def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
+    return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _could_be_alike(size: str, other: str) -> Column:
+    """Whether two lengths are near enough: each character more is an edit."""
+    return F.abs(F.col(size) - F.col(other)) <= (1 - EDIT_SIMILARITY) * F.greatest(size, other) + 1e-9
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose texts have the edit similarity."""
+    longest = F.greatest(F.length("text"), F.length("other"))
+    most = F.floor((1 - EDIT_SIMILARITY) * longest + 1e-9).cast("int")
+    met = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
+    # the cost grows with the edits allowed, and most alike lines need few: allow more only where fewer don't do
+    within = [F.call_function("levenshtein", F.col("text"), F.col("other"), F.least(most, F.lit(n))) >= 0 for n in (8, 32, 128)]
+    return met.where(reduce(lambda a, b: a | b, [*within, F.call_function("levenshtein", F.col("text"), F.col("other"), most) >= 0])).select("a", "b")
+
+
+def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of alike lines of each band: with its lead, or with all the others where the length differs too much from the lead's."""
+    near = met.where(_could_be_alike("size", "lead_size"))
+    links = stored(_alike(_pairs(near, "line", "lead"), texts), "lead-links")
+    apart = met.where(~_could_be_alike("size", "lead_size")).select("key", "line", "size")
+    others = met.select("key", F.col("line").alias("other"), F.col("size").alias("other_size"))
+    rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & _could_be_alike("size", "other_size"))
+    return links.unionByName(_alike(stored(_pairs(rest, "line", "other"), "line-pairs"), texts))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -93,24 +90,18 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows without text or id have no lines here.
     """
     lines = _lines(docs, id_column, text_column)
-    places = stored(_fingerprints(lines), "lines")
-    distinct = stored(places.groupBy("line", "print").agg(F.min(F.struct("id", "line_no")).alias("first")), "distinct-lines")
-    pairs = stored(_candidates(distinct), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    places = stored(_draws(lines), "lines")
+    distinct = stored(places.groupBy("line", "size").agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("draws").alias("draws")), "distinct-lines")
+    met = stored(_met(distinct), "line-bands")
+    ends = met.select(F.explode(F.array("line", "lead")).alias("line")).distinct()
     wanted = stored(ends.join(distinct, "line").select("line", "first.id", "first.line_no"), "wanted-lines")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-    texts = stored(lines.join(wanted, ["id", "line_no"]).select("line", "text"), "line-texts")
-    longest = F.greatest(F.length("text"), F.length("other"))
-    most = F.floor((1 - EDIT_SIMILARITY) * longest + 1e-9).cast("int")
-    met = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
-    # the cost grows with the edits allowed, and most alike lines need few: allow more only where fewer don't do
-    within = [F.call_function("levenshtein", F.col("text"), F.col("other"), F.least(most, F.lit(n))) >= 0 for n in (8, 32, 128)]
-    links = met.where(reduce(lambda a, b: a | b, [*within, F.call_function("levenshtein", F.col("text"), F.col("other"), most) >= 0]))
-    groups = connected_groups(links.select("a", "b"))
+    texts = stored(lines.join(wanted, ["id", "line_no"]).select("line", "text").dropDuplicates(["line"]), "line-texts")
+    groups = connected_groups(_links(met, texts))
     grouped = distinct.join(groups.withColumnRenamed("id", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
     kept = grouped.join(firsts, "root").select("line", "kept")
-    return places.join(kept, "line").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
+    return places.select("id", "line_no", "line").join(kept, "line").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -246,3 +246,17 @@ def test_most_lines_with_one_word_changed_are_found(spark):
         docs.append((k, " ".join(changed)))
     removed = line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).count()
     assert 0.8 * 80 <= removed <= 80
+
+
+def test_lines_at_the_threshold_are_found(spark):
+    rnd = random.Random(14)
+    word = lambda: "".join(rnd.choices("abcdefghijklmnop", k=7))
+    docs = []
+    for k in range(300):  # a line of 10 to 30 words, and a copy with a fifth of them changed
+        words = [word() for _ in range(rnd.randint(10, 30))]
+        changed = list(words)
+        for at in rnd.sample(range(len(words)), len(words) // 5):
+            changed[at] = word()
+        docs += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    gone = {r.id for r in line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert len(gone) >= 0.88 * 300 and all(name % 2 for name in gone)
