@@ -41,7 +41,7 @@ def _draws(lines: DataFrame) -> DataFrame:
     """
     words = lines.select("id", "line_no", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.explode(F.split("text", r"\s+")).alias("word"))
     hashed = words.where("word <> ''").select("id", "line_no", "line", "size", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
-    least = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 32).cast("double") / F.col("n")).cast("int").alias(f"d{k}") for k in range(BAND_DRAWS * BANDS_A_SLOPE)]
+    least = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 33).cast("double") / F.col("n")).cast("int").alias(f"d{k}") for k in range(BAND_DRAWS * BANDS_A_SLOPE)]
     drawn = hashed.groupBy("id", "line_no", "line", "size").agg(*least)
     return drawn.select("id", "line_no", "line", "size", F.array(*drawn.columns[4:]).alias("draws"))
 
@@ -74,10 +74,15 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links of alike lines of each band: with its lead, or with all the others where the length differs too much from the lead's."""
+    """Links that connect all alike lines of each band.
+
+    All lines of a band are compared with its lead. Those that are not like it are compared with all the others too, so
+    large groups of alike lines take one comparison a line, and no link is lost.
+    """
     near = met.where(_could_be_alike("size", "lead_size"))
     links = stored(_alike(_pairs(near, "line", "lead"), texts), "lead-links")
-    apart = met.where(~_could_be_alike("size", "lead_size")).select("key", "line", "size")
+    with_lead = links.select(F.col("a").alias("lead"), F.col("b").alias("line"))  # the lead has the smallest hash
+    apart = met.join(with_lead, ["lead", "line"], "left_anti").select("key", "line", "size")
     others = met.select("key", F.col("line").alias("other"), F.col("size").alias("other_size"))
     rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & _could_be_alike("size", "other_size"))
     return links.unionByName(_alike(stored(_pairs(rest, "line", "other"), "line-pairs"), texts))

@@ -258,5 +258,16 @@ def test_lines_at_the_threshold_are_found(spark):
         for at in rnd.sample(range(len(words)), len(words) // 5):
             changed[at] = word()
         docs += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    docs += [(1000 + 2 * k, letter) for k, letter in enumerate("abcdefghijklmnopqrstuvwxyz")]
     gone = {r.id for r in line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
     assert len(gone) >= 0.88 * 300 and all(name % 2 for name in gone)
+
+
+def test_alike_lines_are_linked_whatever_leads_their_band(spark):
+    rnd = random.Random(15)
+    docs = []
+    for k in range(40):  # one long word in common, and short ones that tell the lines apart
+        head = "".join(rnd.choices("abcdefghijklmnop", k=14))
+        docs += [(3 * k, f"{head} 11 22 33 44 55"), (3 * k + 1, f"{head} 66 77 88 99 10"), (3 * k + 2, f"{head} 66 77 88 99 12")]
+    gone = {r.id for r in line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert gone == {3 * k + 2 for k in range(40)}
