@@ -158,6 +158,17 @@ def test_scores_are_probabilities_that_sum_to_one(spark, monkeypatch):
     assert katz_scoring.score_texts(spark.createDataFrame([], DOCS), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    rnd = random.Random(16)
+    words = [f"w{k}" for k in range(60)]
+    docs = [(k, " ".join(rnd.choices(words, weights=range(60, 0, -1), k=rnd.randint(1, 20)))) for k in range(200)]
+    found = []
+    for size in (15_000_000, 1500):
+        monkeypatch.setattr(katz_scoring, "PARTITION_BYTES", size)
+        found.append({r.id: r.score for r in katz_scoring.score_texts(spark.createDataFrame(docs, DOCS), F.col("doc_id") % 5 > 0).collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-4)
+
+
 def test_backoff_shares_out_exactly_what_discounting_takes():
     counts = np.array([1] * 50 + [2] * 20 + [3] * 9 + [4] * 5 + [5] * 3 + [40, 7])
     of_counts = katz_scoring._of_counts(counts)
