@@ -8,8 +8,7 @@ the documents of their unfilled sequences together, deal them anew and pack agai
 
 from __future__ import annotations
 
-import base64
-import os
+import re
 import zlib
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from crosstally.llm.byte_bpe import Encoder, rank_file
 from crosstally.llm.common import add_result, stored, table
 
 SEQUENCE_TOKENS = 1024
@@ -27,7 +27,8 @@ END_OF_DOCUMENT = 2
 PARTITION_PIECES = 100_000
 ROUNDS = 4
 
-RANKS = "byte_bpe_50k.tiktoken"
+#: White space from this length on is split without a pattern.
+LONG_WHITE_SPACE = 10_000
 #: How this vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,17 +48,21 @@ def token_pieces(
     ``tokenizer_dir`` holds the vocabulary and defaults to the environment's ``TOKENIZER_DIR``. Strings that look like
     special tokens are ordinary text. A null or empty text has the end token alone.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[tiktoken.Encoding] = []
+    ranks = rank_file(docs.sparkSession, tokenizer_dir)
+    made: list[tuple[tiktoken.Encoding, Encoder]] = []
+
+    def ids_of(text: str) -> np.ndarray:
+        # tiktoken fails on very long white space
+        by_pattern = len(text) < LONG_WHITE_SPACE or not re.search(rf"\s{{{LONG_WHITE_SPACE}}}", text)
+        return made[0][0].encode_to_numpy(text, disallowed_special=()) if by_pattern else made[0][1].encode([text])[0]
 
     def cut(texts: list[bytes]) -> pa.StructArray:
         if not made:
-            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-            made.append(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={}))
+            own = Encoder(ranks.value)
+            made.append((tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=own.ranks, special_tokens={}), own))
         rows = []
         for text in texts:
-            ids = np.append(made[0].encode_to_numpy(text.decode(), disallowed_special=()), end_id).astype("<u4")
+            ids = np.append(ids_of(text.decode()), end_id).astype("<u4")
             first = len(ids) % sequence_tokens or sequence_tokens
             ends = range(first, len(ids) + 1, sequence_tokens)
             rows.append(

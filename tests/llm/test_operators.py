@@ -91,7 +91,7 @@ def test_packed_pieces_rebuild_every_document(spark):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    docs = [*_texts(5), (99, "It's <|endoftext|>  \u3000 naïve\r\n" * 300), (99, "again")]
+    docs = [*_texts(5), (99, "It's <|endoftext|>  \u3000 naïve\r\n" * 300), (99, "again"), (100, "a" + " " * 1_000_000 + "\n b")]
     rows = packing.pack_documents(spark.createDataFrame(docs, DOCS)).collect()
     expected = Counter()
     for name, text in docs:
