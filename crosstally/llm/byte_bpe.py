@@ -13,6 +13,7 @@ import base64
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -26,8 +27,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from crosstally.llm.common import add_result
 
 RANKS = "byte_bpe_50k.tiktoken"
-#: Characters that are cut into slices at once, and slices whose ids a task remembers.
-SEGMENT_CHARS = 4_000_000
+#: Bytes of text that are encoded or decoded at once, and slices whose ids a task remembers.
+SEGMENT_BYTES = 1_000_000
 REMEMBERED = 500_000
 #: Slices up to this length are merged by looking at all pairs.
 SHORT_BYTES = 100
@@ -210,16 +211,15 @@ def _ranges(first: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.repeat(first - (ends - counts), counts) + np.arange(ends[-1])
 
 
-def segments(texts: list[bytes]) -> list[list[str]]:
-    """Texts in groups of bounded length; a longer text is a group of its own."""
-    out, size = [[]], 0
-    for text in texts:
-        if size and size + len(text) > SEGMENT_CHARS:
-            out.append([])
+def _segments(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """First and last end of groups of texts with a bounded total of ``sizes``; a larger text is a group of its own."""
+    cuts, size = [0], 0
+    for k, n in enumerate(sizes.tolist()):
+        if size and size + n > SEGMENT_BYTES:
+            cuts.append(k)
             size = 0
-        out[-1].append(text.decode())
-        size += len(text)
-    return out
+        size += n
+    return list(zip(cuts, [*cuts[1:], len(sizes)], strict=True))
 
 
 def rank_file(spark: SparkSession, tokenizer_dir: str | None) -> Broadcast:
@@ -228,9 +228,11 @@ def rank_file(spark: SparkSession, tokenizer_dir: str | None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    ends = np.append(0, np.cumsum(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+def _starts(encoder: Encoder, lengths: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ids`` and ``counts`` with the byte of its own text where each id begins between them."""
+    sizes = encoder.sizes[ids]
+    starts = np.cumsum(sizes) - sizes - np.repeat(np.cumsum(lengths) - lengths, counts)
+    return ids, starts.astype(np.int32), counts
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, text_column: str = "text") -> DataFrame:
@@ -244,12 +246,11 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, text_column:
     def encode(texts: list[bytes]) -> pa.StructArray:
         if not made:
             made.append(Encoder(ranks.value))
-        ids, counts = (np.concatenate(c) for c in zip(*map(made[0].encode, segments(texts)), strict=True))
-        ends = np.cumsum(made[0].sizes[ids])
-        starts = ends - made[0].sizes[ids]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        starts -= np.repeat(np.cumsum(lengths) - lengths, counts)
-        return pa.StructArray.from_arrays([_lists(ids, counts), _lists(starts, counts)], TOKENS.names)
+        found = [_starts(made[0], lengths[a:b], *made[0].encode([t.decode() for t in texts[a:b]])) for a, b in _segments(lengths)]
+        ids, starts, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+        ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, starts)], TOKENS.names)
 
     return add_result(docs, text_column, TOKENS, encode)
 
@@ -261,24 +262,28 @@ def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     ranks = rank_file(encoded.sparkSession, tokenizer_dir)
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.value.splitlines()))
         sizes, first = np.zeros(tokens[-1][0] + 1, np.int64), np.zeros(tokens[-1][0] + 1, np.int64)
         pool = np.frombuffer(b"".join(token for _, token in tokens), np.uint8)
         numbers = [rank for rank, _ in tokens]
         sizes[numbers] = [len(token) for _, token in tokens]
         first[numbers] = np.cumsum(sizes[numbers]) - sizes[numbers]
-        for batch in batches:
-            ids, starts = (batch.column(1).field(k) for k in range(2))
-            counts = np.diff(ids.offsets.to_numpy())
-            ids, starts = ids.flatten().to_numpy(), starts.flatten().to_numpy().astype(np.int64)
+
+        def joined(rows: pa.StructArray, counts: np.ndarray) -> pa.Array:
+            ids, starts = (rows.field(k).flatten().to_numpy() for k in range(2))
             text = np.repeat(np.arange(len(counts)), counts)
             begins = np.append(0, np.cumsum(np.bincount(text, sizes[ids], len(counts)).astype(np.int64)))
             head = np.cumsum(counts) - counts  # the first id of each text
             places = begins[text] + starts - starts[head[text]]
             data = pool[np.repeat(first[ids] - places, sizes[ids]) + np.arange(begins[-1])]
-            found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(begins), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, found.cast(pa.binary())], [*batch.schema.names, "bytes"])
+            return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(begins), pa.py_buffer(data)]).cast(pa.binary())
+
+        for batch in batches:
+            counts = np.diff(batch.column(1).field(0).offsets.to_numpy())
+            for a, b in _segments(counts):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns, joined(part.column(1), counts[a:b])], [*part.schema.names, "bytes"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("bytes", BinaryType())]))
 
@@ -286,6 +291,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with checksums of its ids and of the text that they decode to."""
     encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    encoded = encoded.select(F.struct("row.doc_id").alias("row"), "result")  # decoding needs no text
     return decode_tokens(encoded).select(
         "row.doc_id",
         F.size("result.ids").cast("long").alias("n_tokens"),
