@@ -2,8 +2,8 @@
 
 Lines are compared in lower case, without the white space around them. Equal ones are one line from the start. Each
 distinct line draws some of its words by seeded hashes, long words more often, so that alike lines mostly draw the same.
-Lines that agree in four draws of one band are candidates, and are linked if their edit similarity is high. Of each
-connected group, only the first occurrence stays.
+Lines that agree in three draws of one band are candidates, and are linked if their edit similarity is high: that of their
+letters, or for long lines that of their words. Of each connected group, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from crosstally.llm.groups import connected_groups
 
 #: Share of characters that two lines have in common after the fewest edits.
 EDIT_SIMILARITY = 0.8
-#: Draws of a band, and bands for each slope. Two lines that differ in whole words and are just similar enough have 2/3 of
-#: the letters of all their words in common, and so agree in each draw with that probability, and in one of the 15 bands
-#: with 0.90. Two bands share one draw at most.
-BAND_DRAWS, BANDS_A_SLOPE, SLOPES = 4, 5, 3
-BANDS = [[BANDS_A_SLOPE * x + (slope * x + k) % BANDS_A_SLOPE for x in range(BAND_DRAWS)] for slope in range(SLOPES) for k in range(BANDS_A_SLOPE)]
+#: Lines of which one is longer are compared word by word: the cost of comparing letters grows with the square of a length.
+LETTERS = 400
+#: Draws, and the bands of three that the first nine make: the rows, columns and diagonals of a square. Two lines that differ
+#: in whole words and are just similar enough have 2/3 of the letters of all their words in common. They agree in each draw
+#: with that probability, in all draws of some band with 0.92, and so do 0.91 of them with ``AGREEING`` draws in all. Most
+#: lines that meet by chance agree in the band alone.
+DRAWS = [f"d{k}" for k in range(12)]
+BANDS = [[3 * x + (slope * x + k) % 3 for x in range(3)] for slope in range(3) for k in range(3)] + [[3 * k, 3 * k + 1, 3 * k + 2] for k in range(3)]
+AGREEING = 5
 #: Candidate lines whose places are sent to every executor, at most; more are found by a shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -33,44 +37,59 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("text", F.lower(F.trim("text")))
 
 
-def _draws(lines: DataFrame) -> DataFrame:
-    """``id``, ``line_no``, ``line`` (a hash of the text), its ``size`` and ``draws``: for each seed, the least hash of a word.
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each different ``line`` (a hash of its text) with its ``size``, ``first`` and ``last`` place and its draws.
 
-    Hashes are divided by the length of the word, so a word is drawn about as often as it has letters. Words are rows
-    here, so that the minima compile to one loop.
+    A draw is the least hash of a word for one seed, divided by the length of the word, so that a word is drawn about as
+    often as it has letters. Words are rows here: the minima then compile to one loop, and equal lines meet in it early.
     """
-    words = lines.select("id", "line_no", F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.explode(F.split("text", r"\s+")).alias("word"))
-    hashed = words.where("word <> ''").select("id", "line_no", "line", "size", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
-    least = [F.min(F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 33).cast("double") / F.col("n")).cast("int").alias(f"d{k}") for k in range(BAND_DRAWS * BANDS_A_SLOPE)]
-    drawn = hashed.groupBy("id", "line_no", "line", "size").agg(*least)
-    return drawn.select("id", "line_no", "line", "size", F.array(*drawn.columns[4:]).alias("draws"))
+    texts = lines.select(F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.struct("id", "line_no").alias("place"), "text")
+    words = texts.select("line", F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
+    hashed = words.select("line", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
+    least = [F.min((F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 33) / F.col("n")).cast("int")).alias(name) for k, name in enumerate(DRAWS)]
+    places = texts.groupBy("line").agg(F.first("size").alias("size"), F.min("place").alias("first"), F.max("place").alias("last"))
+    return places.join(hashed.groupBy("line").agg(*least), "line")
 
 
 def _met(lines: DataFrame) -> DataFrame:
-    """``key``, ``line`` and ``size`` of the lines that share a band with others, beside the ``lead`` of the band."""
-    keys = F.array(*(F.xxhash64(F.lit(n), *(F.col("draws")[k] for k in band)) for n, band in enumerate(BANDS)))
-    keyed = lines.select("line", "size", F.explode(keys).alias("key"))
-    order = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    return keyed.withColumns({"lead": F.first("line").over(order), "lead_size": F.first("size").over(order)}).where("line <> lead")
+    """``key``, ``line`` and ``lead`` of the lines that share a band with others, each with its size and draws."""
+    keys = F.array(*(F.xxhash64(F.lit(n), *(F.col(DRAWS[k]) for k in band)) for n, band in enumerate(BANDS)))
+    keyed = lines.select("line", F.explode(keys).alias("key"))
+    met = keyed.withColumn("lead", F.min("line").over(Window.partitionBy("key"))).where("line <> lead")
+    about = lines.select("line", F.struct("size", *DRAWS).alias("about"))
+    return met.join(about, "line").join(about.select(F.col("line").alias("lead"), F.col("about").alias("lead_about")), "lead")
 
 
 def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
     return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _could_be_alike(size: str, other: str) -> Column:
-    """Whether two lengths are near enough: each character more is an edit."""
-    return F.abs(F.col(size) - F.col(other)) <= (1 - EDIT_SIMILARITY) * F.greatest(size, other) + 1e-9
+def _could_be_alike(one: str, other: str) -> Column:
+    """Whether enough draws agree, and lengths are near enough: each character more is an edit."""
+    sizes = F.col(one)["size"], F.col(other)["size"]
+    agreeing = reduce(lambda x, y: x + y, ((F.col(one)[d] == F.col(other)[d]).cast("int") for d in DRAWS))
+    return (F.abs(sizes[0] - sizes[1]) <= (1 - EDIT_SIMILARITY) * F.greatest(*sizes) + 1e-9) & (agreeing >= AGREEING)
+
+
+def _comparable(lines: DataFrame) -> DataFrame:
+    """``line`` with its ``letters`` and, for lines that may be compared by them, ``words``: one character for each word."""
+    size = F.length("text")
+    codes = F.transform(F.split("text", r"\s+"), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(0x7FFF)), 4, "0"))
+    words = F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    return lines.select("line", F.when(size <= LETTERS, F.col("text")).alias("letters"), F.when(size > EDIT_SIMILARITY * LETTERS - 1, words).alias("words"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose texts have the edit similarity."""
-    longest = F.greatest(F.length("text"), F.length("other"))
-    most = F.floor((1 - EDIT_SIMILARITY) * longest + 1e-9).cast("int")
-    met = pairs.join(texts.withColumnRenamed("line", "a"), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("other")), "b")
-    # the cost grows with the edits allowed, and most alike lines need few: allow more only where fewer don't do
-    within = [F.call_function("levenshtein", F.col("text"), F.col("other"), F.least(most, F.lit(n))) >= 0 for n in (8, 32, 128)]
-    return met.where(reduce(lambda a, b: a | b, [*within, F.call_function("levenshtein", F.col("text"), F.col("other"), most) >= 0])).select("a", "b")
+    """Those of ``pairs`` that have the edit similarity."""
+    one = texts.select(F.col("line").alias("a"), F.struct("letters", "words").alias("one"))
+    other = texts.select(F.col("line").alias("b"), F.struct("letters", "words").alias("other"))
+    part = F.when(F.col("one.letters").isNull() | F.col("other.letters").isNull(), "words").otherwise("letters")
+    chosen = lambda side: F.when(part == "words", F.col(f"{side}.words")).otherwise(F.col(f"{side}.letters"))
+    met = pairs.join(one, "a").join(other, "b").select("a", "b", chosen("one").alias("x"), chosen("other").alias("y"))
+    most = F.floor((1 - EDIT_SIMILARITY) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
+    # the cost grows with the edits allowed, and most alike lines need few: allow all only where few don't do
+    within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), edits) >= 0
+    return met.where(within(F.least(most, F.lit(8))) | within(most)).select("a", "b")
 
 
 def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
@@ -79,12 +98,12 @@ def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
     All lines of a band are compared with its lead. Those that are not like it are compared with all the others too, so
     large groups of alike lines take one comparison a line, and no link is lost.
     """
-    near = met.where(_could_be_alike("size", "lead_size"))
+    near = met.where(_could_be_alike("about", "lead_about"))
     links = stored(_alike(_pairs(near, "line", "lead"), texts), "lead-links")
     with_lead = links.select(F.col("a").alias("lead"), F.col("b").alias("line"))  # the lead has the smallest hash
-    apart = met.join(with_lead, ["lead", "line"], "left_anti").select("key", "line", "size")
-    others = met.select("key", F.col("line").alias("other"), F.col("size").alias("other_size"))
-    rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & _could_be_alike("size", "other_size"))
+    apart = met.join(with_lead, ["lead", "line"], "left_anti").select("key", "line", "about")
+    others = met.select("key", F.col("line").alias("other"), F.col("about").alias("other_about"))
+    rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & _could_be_alike("about", "other_about"))
     return links.unionByName(_alike(stored(_pairs(rest, "line", "other"), "line-pairs"), texts))
 
 
@@ -95,18 +114,18 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows without text or id have no lines here.
     """
     lines = _lines(docs, id_column, text_column)
-    places = stored(_draws(lines), "lines")
-    distinct = stored(places.groupBy("line", "size").agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("draws").alias("draws")), "distinct-lines")
+    distinct = stored(_distinct(lines), "distinct-lines")
     met = stored(_met(distinct), "line-bands")
     ends = met.select(F.explode(F.array("line", "lead")).alias("line")).distinct()
     wanted = stored(ends.join(distinct, "line").select("line", "first.id", "first.line_no"), "wanted-lines")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-    texts = stored(lines.join(wanted, ["id", "line_no"]).select("line", "text").dropDuplicates(["line"]), "line-texts")
-    groups = connected_groups(_links(met, texts))
-    grouped = distinct.join(groups.withColumnRenamed("id", "line"), "line", "left").select("line", "first", F.coalesce("root", "line").alias("root"))
-    firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
-    kept = grouped.join(firsts, "root").select("line", "kept")
-    return places.select("id", "line_no", "line").join(kept, "line").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
+    texts = stored(_comparable(lines.join(wanted, ["id", "line_no"]).dropDuplicates(["line"])), "line-texts")
+    groups = connected_groups(_links(met, texts)).withColumnRenamed("id", "line")
+    found = distinct.join(groups, "line", "left").where("root is not null or first <> last")
+    grouped = found.select("line", "first", F.coalesce("root", "line").alias("root"))
+    kept = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line", "kept")
+    places = lines.select("id", "line_no", F.xxhash64("text").alias("line"))
+    return places.join(kept, "line").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
