@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from crosstally.llm.common import add_result
+from crosstally.llm.common import add_result, bounded
 
 RANKS = "byte_bpe_50k.tiktoken"
 #: Bytes of text that are encoded or decoded at once, and slices whose ids a task remembers.
 SEGMENT_BYTES = 1_000_000
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Slices up to this length are merged by looking at all pairs.
 SHORT_BYTES = 100
 
@@ -211,30 +211,12 @@ def _ranges(first: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.repeat(first - (ends - counts), counts) + np.arange(ends[-1])
 
 
-def _segments(sizes: np.ndarray) -> list[tuple[int, int]]:
-    """First and last end of groups of texts with a bounded total of ``sizes``; a larger text is a group of its own."""
-    cuts, size = [0], 0
-    for k, n in enumerate(sizes.tolist()):
-        if size and size + n > SEGMENT_BYTES:
-            cuts.append(k)
-            size = 0
-        size += n
-    return list(zip(cuts, [*cuts[1:], len(sizes)], strict=True))
-
-
 def rank_file(spark: SparkSession, tokenizer_dir: str | None) -> Broadcast:
     """The vocabulary, under a megabyte, for all executors. ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _starts(encoder: Encoder, lengths: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``ids`` and ``counts`` with the byte of its own text where each id begins between them."""
-    sizes = encoder.sizes[ids]
-    starts = np.cumsum(sizes) - sizes - np.repeat(np.cumsum(lengths) - lengths, counts)
-    return ids, starts.astype(np.int32), counts
-
-
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, text_column: str = "text") -> DataFrame:
     """Every row as the struct ``row``, beside the ``result``: token ``ids``, and the byte of the text where each ``starts``.
 
@@ -246,13 +228,15 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, text_column:
     def encode(texts: list[bytes]) -> pa.StructArray:
         if not made:
             made.append(Encoder(ranks.value))
+        ids, counts = made[0].encode([text.decode() for text in texts])
+        sizes = made[0].sizes[ids]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        found = [_starts(made[0], lengths[a:b], *made[0].encode([t.decode() for t in texts[a:b]])) for a, b in _segments(lengths)]
-        ids, starts, counts = (np.concatenate(c) for c in zip(*found, strict=True))
+        starts = np.cumsum(sizes) - sizes - np.repeat(np.cumsum(lengths) - lengths, counts)
         ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(values)) for values in (ids, starts)], TOKENS.names)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for values in (ids, starts)]
+        return pa.StructArray.from_arrays(lists, TOKENS.names)
 
-    return add_result(docs, text_column, TOKENS, encode)
+    return add_result(docs, text_column, TOKENS, encode, SEGMENT_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -281,7 +265,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
         for batch in batches:
             counts = np.diff(batch.column(1).field(0).offsets.to_numpy())
-            for a, b in _segments(counts):
+            for a, b in bounded(counts, SEGMENT_BYTES):
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*part.columns, joined(part.column(1), counts[a:b])], [*part.schema.names, "bytes"])
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +63,36 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def bounded(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Begin and end of groups of neighbours whose ``sizes`` add up to ``most``; a larger one is a group of its own."""
+    cuts, total = [0], 0
+    for k, n in enumerate(sizes.tolist()):
+        if total and total + n > most:
+            cuts.append(k)
+            total = 0
+        total += n
+    return list(zip(cuts, [*cuts[1:], len(sizes)], strict=True))
+
+
 def add_result(
-    docs: DataFrame, text_column: str, result: StructType, function: Callable[[list[bytes]], pa.StructArray]
+    docs: DataFrame,
+    text_column: str,
+    result: StructType,
+    function: Callable[[list[bytes]], pa.StructArray],
+    most_bytes: int | None = None,
 ) -> DataFrame:
     """``docs`` packed as the struct ``row``, beside the struct ``result`` that ``function`` returns for the texts.
 
-    The input's columns stay inside ``row``, so none of their names can clash with those of the result.
+    The input's columns stay inside ``row``, so none of their names can clash with those of the result. ``most_bytes``
+    bounds the texts handed to ``function`` at once.
     """
     packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[text_column].cast("string").alias("text"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = function(binary_texts(batch.column(1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["row", "result"])
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy() if most_bytes else np.zeros(len(batch))
+            for a, b in bounded(sizes, most_bytes or 1):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([part.column(0), function(binary_texts(part.column(1)))], ["row", "result"])
 
     return packed.mapInArrow(each, StructType([packed.schema["row"], StructField("result", result)]))
