@@ -31,13 +31,13 @@ def _pages(spark, feed, rows):
 
 def test_replayed_batch_ignores_its_own_half_written_version(spark, tmp_path):
     folder = str(tmp_path / "table")
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k bigint, v bigint")
-    upsert(spark, folder, rows(*((k, 0) for k in range(6))), ["k"], 0)
+    rows = lambda *pairs: spark.createDataFrame([(k, v, DAY) for k, v in pairs], "k bigint, v bigint, day date")
+    upsert(spark, folder, rows(*((k, 0) for k in range(6))), ["k", "day"], "day", 0)
     half = sinks.version_path(folder, batch_run_id(1))
-    rows((0, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(half)
+    rows((0, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy("day").parquet(half)
     for _ in range(2):  # the second run replays a batch that had finished
-        upsert(spark, folder, rows((5, 1), (6, 1)), ["k"], 1)
-    table = {r.k: r.v for r in read_latest(spark, folder, rows((0, 0)).schema).collect()}
+        upsert(spark, folder, rows((5, 1), (6, 1)), ["k", "day"], "day", 1)
+    table = {r.k: r.v for r in read_latest(spark, folder, rows((0, 0)).schema, "day").collect()}
     assert table == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1, 6: 1}
 
 
