@@ -22,11 +22,13 @@ CURRENT_END_DATE = dt.date(9999, 12, 31)
 
 
 def as_date(value) -> dt.date:
+    """A date, from a date or from text as ``YYYY-MM-DD`` or ``MM/DD/YYYY``; anything else is a ``ValueError``."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value))
+    text = str(value)
+    return dt.datetime.strptime(text, "%m/%d/%Y").date() if "/" in text else dt.date.fromisoformat(text)
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class RunConfig:
     subscription_base_url: str = "https://billing.example.com/subscriptions/"
 
     def __post_init__(self) -> None:
-        """Dates may be given as ``YYYY-MM-DD`` text."""
+        """Dates may be given as text, see :func:`as_date`."""
         for name in ("as_of", "start", "end", "presence_end"):
             value = getattr(self, name)
             if value is not None:

@@ -118,7 +118,7 @@ def trailing_revenue(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     start = as_of - dt.timedelta(days=cfg.revenue_days)
     rows = revenue_rows(t.enriched_orders).filter(F.col("date").between(F.lit(start), F.lit(as_of)))
     sums = rows.groupBy("client_id").agg(F.sum("order_total").alias("s"))
-    ok = availability_wide(t, cfg=cfg).select("client_id", "enriched_orders_available")
+    ok = availability_wide(t, cfg=cfg, names=("enriched_orders",)).select("client_id", "enriched_orders_available")
     j = t.merchants.select(F.col("id").alias("client_id")).join(ok, "client_id", "left").join(sums, "client_id", "left")
     revenue = F.when(F.col("enriched_orders_available"), F.coalesce(F.col("s"), F.lit(Decimal("0.00"))))
     return j.select("client_id", revenue.cast("decimal(18,2)").alias("revenue"))

@@ -175,7 +175,7 @@ def id_matches_from(spine: DataFrame, deduped: DataFrame, order_versions: DataFr
 def landing_id_matches(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     t = tables_of(source, path)
     spine = check_spine(t, cfg=cfg, feed="Sticky")
-    return id_matches_from(spine, deduped_rows(t, cfg=cfg), t.order_versions, availability_wide(t, cfg=cfg))
+    return id_matches_from(spine, deduped_rows(t, cfg=cfg), t.order_versions, availability_wide(t, cfg=cfg, names=("order_versions",)))
 
 
 def missing_landing_orders(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -184,7 +184,7 @@ def missing_landing_orders(source, path=None, cfg: RunConfig = DEFAULT) -> DataF
     spine = check_spine(t, cfg=cfg, feed="Sticky").select("client_id", "day")
     ids = landing_ids(deduped_rows(t, cfg=cfg)).join(spine, ["client_id", "day"], "left_semi")
     present = current_rows_per_order(t.order_versions).select("client_id", "order_id")
-    readable = availability_wide(t, cfg=cfg).filter(F.col("order_versions_available")).select("client_id")
+    readable = availability_wide(t, cfg=cfg, names=("order_versions",)).filter(F.col("order_versions_available")).select("client_id")
     missing = ids.join(present, ["client_id", "order_id"], "left_anti").join(readable, "client_id", "left_semi")
     return missing.select(
         "client_id", "day", "order_id", F.col("TRANSACTION_ID").alias("transaction_id"), "folder_day"

@@ -31,17 +31,15 @@ def not_flagged_tiny(col: str) -> Column:
     return F.coalesce(F.col(col).cast("int"), F.lit(0)) == 0
 
 
-def tenant_table_availability(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Per merchant and copy table: is the copy readable (any row, any version), and its row count."""
+def tenant_table_availability(source, path=None, cfg: RunConfig = DEFAULT, names: tuple[str, ...] = TENANT_TABLES) -> DataFrame:
+    """Per merchant and copy table: is the copy readable (any row, any version), and its row count. Only ``names`` are read."""
     t = tables_of(source, path)
     counts = None
-    for name in TENANT_TABLES:
+    for name in names:
         c = t.table(name).groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rows"))
         c = c.withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
-    grid = t.merchants.select(
-        F.col("id").alias("client_id"), F.explode(F.array(*[F.lit(n) for n in TENANT_TABLES])).alias("table_name")
-    )
+    grid = t.merchants.select(F.col("id").alias("client_id"), F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
     out = grid.join(counts, ["client_id", "table_name"], "left")
     return out.select(
         "client_id",
@@ -51,17 +49,17 @@ def tenant_table_availability(source, path=None, cfg: RunConfig = DEFAULT) -> Da
     )
 
 
-def availability_wide(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """One row per merchant with an ``<table>_available`` flag per copy table (built once per table set)."""
+def availability_wide(source, path=None, cfg: RunConfig = DEFAULT, names: tuple[str, ...] = TENANT_TABLES) -> DataFrame:
+    """One row per merchant with an ``<table>_available`` flag for each of ``names`` (built once per table set)."""
     t = tables_of(source, path)
 
     def build() -> DataFrame:
-        a = tenant_table_availability(t, cfg=cfg)
+        a = tenant_table_availability(t, cfg=cfg, names=names)
         return a.groupBy("client_id").agg(
-            *[F.bool_or(F.when(F.col("table_name") == n, F.col("available"))).alias(f"{n}_available") for n in TENANT_TABLES]
+            *[F.bool_or(F.when(F.col("table_name") == n, F.col("available"))).alias(f"{n}_available") for n in names]
         )
 
-    return t.derived("availability_wide", build)
+    return t.derived(f"availability of {', '.join(names)}", build)
 
 
 def merchant_day_grid(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -96,7 +94,8 @@ def warehouse_daily_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataF
         F.count_if((F.col("feed") == "Konnektive") & F.col("txn_type").isin("SALE", "AUTHORIZE")).alias("raw_konnektive"),
         F.count_if(F.col("feed") == "Paysight").alias("raw_paysight"),
     )
-    grid = merchant_day_grid(t, cfg=cfg).join(availability_wide(t, cfg=cfg), "client_id", "left")
+    readable = availability_wide(t, cfg=cfg, names=("order_versions", "staging_rows"))
+    grid = merchant_day_grid(t, cfg=cfg).join(readable, "client_id", "left")
     out = complete(
         grid,
         orders.join(staging, ["client_id", "day"], "full"),
@@ -132,7 +131,8 @@ def distinct_order_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataFr
         .join(_distinct_per_day(m, start, end, "mirror_distinct"), ["client_id", "day"], "full")
         .join(_distinct_per_day(e, start, end, "enriched_distinct"), ["client_id", "day"], "full")
     )
-    grid = merchant_day_grid(t, cfg=cfg).join(availability_wide(t, cfg=cfg), "client_id", "left")
+    readable = availability_wide(t, cfg=cfg, names=("order_versions", "mirror_orders", "enriched_orders"))
+    grid = merchant_day_grid(t, cfg=cfg).join(readable, "client_id", "left")
     out = complete(
         grid,
         counts,

@@ -48,7 +48,7 @@ def sticky_inputs(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     spine = check_spine(t, cfg=cfg, feed="Sticky")
     deduped = landing.deduped_rows(t, cfg=cfg)
     counts = landing.landing_counts_from(spine, deduped)
-    matches = landing.id_matches_from(spine, deduped, t.order_versions, availability_wide(t, cfg=cfg))
+    matches = landing.id_matches_from(spine, deduped, t.order_versions, availability_wide(t, cfg=cfg, names=("order_versions",)))
     feed = feeds.sticky_feed_counts(feeds.responses_near(t, cfg=cfg), cfg=cfg).select(*KEYS, F.col("count").alias("feed_count"))
     return (
         spine.join(feed, KEYS, "left")

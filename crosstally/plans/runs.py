@@ -19,7 +19,7 @@ from crosstally.functions.expressions import coverage_pct, day_text
 from crosstally.operators import billing, feeds, presence
 from crosstally.operators.roster import check_spine, skipped_merchants
 from crosstally.operators.warehouse import warehouse_daily_counts
-from crosstally.plans import reconcile, reports
+from crosstally.plans import flags, reconcile, reports
 from crosstally.sources import sinks
 from crosstally.sources.schemas import MERCHANT_STATUS
 from crosstally.sources.tables import Tables, tables_of
@@ -69,7 +69,7 @@ def run_feed_verification(
     out.outputs["gate"] = reports.gate(rows)
     if export:
         folder = sinks.output_folder(t.spark, f"verification_report/{feed}", out_dir)
-        out.outputs["report"] = sinks.write_report(reports.report_rows(details), folder)
+        out.outputs["report"] = sinks.write_report(reports.report_rows(details), folder, order=("client_id", "day"))
         out.written["report"] = folder
     return out
 
@@ -100,7 +100,7 @@ def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = T
             rows = run_feed_verification(t, cfg=cfg, feed=feed).rows
             if archive:
                 folder = sinks.output_folder(t.spark, f"daily_run/{feed}", out_dir)
-                rows = sinks.write_report(rows, folder)
+                rows = sinks.write_report(rows, folder, order=("client_id", "day"))
                 written[feed] = folder
         except Exception as exc:  # one broken feed must not stop the others
             errors[feed] = repr(exc)
@@ -146,26 +146,24 @@ def merge_verified_flag(status: DataFrame, results: DataFrame, profile: str = "u
 
 
 def current_status(t: Tables, out_dir: str | None) -> DataFrame:
-    """The merchant_status that a job starts from: the newest snapshot under ``out_dir``, else the input table.
+    """The merchant_status that a job starts from: the input table with all flags that jobs have logged under ``out_dir``.
 
     Jobs that share an output folder thus build on each other's flags; a job without one judges its input alone.
     """
-    if out_dir:
-        try:
-            return sinks.latest_version(t.spark, sinks.output_folder(t.spark, "merchant_status", out_dir), MERCHANT_STATUS)
-        except FileNotFoundError:
-            pass
-    return t.merchant_status
+    return flags.with_logged_flags(t.merchant_status, flags.read_log(t.spark, flags.log_folder(t.spark, out_dir))) if out_dir else t.merchant_status
 
 
 def update_flags(t: Tables, results: DataFrame, profile: str, dry_run: bool, out_dir: str | None, out: RunOutputs) -> DataFrame:
-    """Merge the flags of a run and, unless it is a dry run, write the new snapshot. Returns the merged rows."""
+    """Merge the flags of a run and, unless it is a dry run, log them and write the new snapshot. Returns the merged rows."""
     merged = merge_verified_flag(current_status(t, out_dir), results, profile, dry_run)
     merged = sinks.write_report(merged, sinks.output_folder(t.spark, "flag_changes", out_dir))
     out.outputs["status_change"] = merged
     if not dry_run:
+        if out_dir:
+            flags.append_run(merged.filter("changed").select("client_id", "data_verified"), flags.log_folder(t.spark, out_dir))
         folder = sinks.output_folder(t.spark, "merchant_status", out_dir)
-        out.outputs["status"] = sinks.write_report(merged.select(*MERCHANT_STATUS.fieldNames()), folder)
+        status = current_status(t, out_dir) if out_dir else merged  # with what other jobs have logged meanwhile
+        out.outputs["status"] = sinks.write_report(status.select(*MERCHANT_STATUS.fieldNames()), folder)
         out.written["status"] = folder
     return merged
 

@@ -102,7 +102,10 @@ def latest_version(
     return read_version(spark, folder, schema, ids[-1], fmt)
 
 
-def write_report(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Save a report as a new version of ``folder`` and return it as read back from storage."""
-    run_id = write_version(df, folder, fmt)
+def write_report(df: DataFrame, folder: str, fmt: str = "parquet", order: tuple[str, ...] = ()) -> DataFrame:
+    """Save a report as a new version of ``folder`` and return it as read back from storage.
+
+    With ``order``, its files, read by name, hold the rows in the order of these columns.
+    """
+    run_id = write_version(df.orderBy(*order) if order else df, folder, fmt)
     return read_version(df.sparkSession, folder, df.schema, run_id, fmt)
