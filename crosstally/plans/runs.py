@@ -41,7 +41,7 @@ class RunOutputs:
 
 def run_feed_verification(
     source, path=None, cfg: RunConfig = DEFAULT, feed: str = "Sticky", export: bool = False,
-    out_dir: str | None = None, refetch=None,
+    out_dir: str | None = None, refetch=None, job: str = "feed_run",
 ) -> RunOutputs:
     """Verify one feed over the window with retries, report, digest and gate; never writes the verified flag.
 
@@ -49,6 +49,10 @@ def run_feed_verification(
     retry of the ERROR merchant-days (for example with re-fetched responses).
     Without it a retry would re-read unchanged inputs and give the same
     result, so no retry plan is built.
+
+    The checks are carried out once, while their rows are stored under the name
+    of the ``job``. The write tells the totals and the gate; digest and report
+    start from the stored rows.
     """
     t = tables_of(source, path)
     cfg.window  # rejects a reversed window before any plan is built
@@ -62,11 +66,15 @@ def run_feed_verification(
             current = reconcile.verify_details(fresh, cfg=cfg, feed=feed).join(errors, KEYS, "left_semi")
             attempts = attempts.unionByName(current.withColumn("attempt", F.lit(attempt)))
         rows = reports.settle_attempts(attempts, cfg.retries)
-    details, rows = rows, rows.select(*reconcile.VERIFY_COLUMNS)
-    out = RunOutputs(rows)
+    folder = sinks.output_folder(t.spark, f"{job}/{feed}", out_dir)
+    is_status = lambda name: F.count_if(F.col("status") == name)
+    details, told = sinks.write_observed(rows, folder, days=F.count("*"), failed=is_status("FAIL"), errors=is_status("ERROR"))
+    rows = details.select(*reconcile.VERIFY_COLUMNS)
+    out = RunOutputs(rows, written={"rows": folder})
     out.outputs["skipped"] = skipped_merchants(t, cfg=cfg, feed=feed)
     out.outputs["digest"] = reports.digest(rows)
-    out.outputs["gate"] = reports.gate(rows)
+    out.outputs["totals"] = t.spark.createDataFrame([(told["days"], told["failed"], told["errors"])], "days bigint, failed bigint, errors bigint")
+    out.outputs["gate"] = out.outputs["totals"].select((F.col("failed") + F.col("errors") > 0).alias("failed"))
     if export:
         folder = sinks.output_folder(t.spark, f"verification_report/{feed}", out_dir)
         out.outputs["report"] = sinks.write_report(reports.report_rows(details), folder, order=("client_id", "day"))
@@ -82,7 +90,7 @@ def feed_verification_run(source, path=None, cfg: RunConfig = DEFAULT, feed: str
 def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = True, out_dir: str | None = None) -> RunOutputs:
     """All four feeds in sequence; a feed that fails is reported and the others still run.
 
-    With ``archive`` each feed is carried out and stored in its turn. Without it the plans run later, as one, so that
+    With ``archive`` each feed is carried out in its turn, and its report stored. Without it the plans run later, as one, so that
     only a feed whose plan cannot be built is set apart. The mirror checks do not depend on the feed and run once.
     """
     t = tables_of(source, path)
@@ -97,16 +105,18 @@ def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = T
     written = {}
     for feed in FEEDS:
         try:
-            rows = run_feed_verification(t, cfg=cfg, feed=feed).rows
             if archive:
-                folder = sinks.output_folder(t.spark, f"daily_run/{feed}", out_dir)
-                rows = sinks.write_report(rows, folder, order=("client_id", "day"))
-                written[feed] = folder
+                run = run_feed_verification(t, cfg=cfg, feed=feed, export=True, out_dir=out_dir, job="daily_run")
+                rows, gate = run.rows, run.outputs["gate"]
+                written[feed] = run.written["report"]
+            else:
+                rows = reconcile.verify_client_days(t, cfg=cfg, feed=feed)
+                gate = reports.gate(rows)
         except Exception as exc:  # one broken feed must not stop the others
             errors[feed] = repr(exc)
             continue
         parts.append(rows)
-        gates.append(reports.gate(rows).withColumn("feed", F.lit(feed)))
+        gates.append(gate.withColumn("feed", F.lit(feed)))
     if not parts:
         raise RuntimeError(f"no feed could be verified: {errors}")
     union = parts[0]

@@ -6,6 +6,8 @@ Files lie under ``processed/<merchant>/<year>/<month>/<day>`` and, when they wer
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +20,31 @@ FILE_SCHEMA = StructType([StructField(c, StringType()) for c in LANDING_FILE_COL
 _PLACE = r"/(\d+)/(\d{4}/\d{2}/\d{2})/[^/]+$"
 
 
+def existing(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """The folders that fit some patterns; only their names are read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return [s.getPath().toString() for p in patterns for s in hpath(p).getFileSystem(conf).globStatus(hpath(p)) or []]
+
+
+def _is_damaged(content: bytes) -> bool:
+    """Whether a Parquet file cannot be read to its end."""
+    try:
+        for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+            pass
+    except (pa.ArrowException, OSError, EOFError):
+        return True
+    return False
+
+
+def damaged_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``file`` of every file in ``folders`` that cannot be read in full. Tasks hold one file at a time."""
+    if not folders:
+        return spark.createDataFrame([], "file string")
+    files = spark.sparkContext.binaryFiles(",".join(folders)).filter(lambda f: _is_damaged(f[1])).map(lambda f: (f[0],))
+    return spark.createDataFrame(files, "file string")
+
+
 def _tops(spark: SparkSession, root: str) -> dict[str, str]:
     """The top folders that exist, with the source that each stands for."""
     paths = {f"{root.rstrip('/')}/{top}": source for top, source in TOP_FOLDERS.items()}
@@ -29,8 +56,8 @@ def _tops(spark: SparkSession, root: str) -> dict[str, str]:
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every landed file with its ``client_id``, ``folder_day``, ``source`` and ``file``.
 
-    Columns are matched by name, and one that a file lacks is null. Unreadable files give no rows and stop nothing;
-    :func:`files_without_rows` lists them.
+    Columns are matched by name, and one that a file lacks is null. Unreadable files end early or give no rows, and stop
+    nothing; :func:`load_landing_folder` lists them.
     """
     schema = "client_id bigint, folder_day date, source string, file string, " + ", ".join(f"{c} string" for c in LANDING_FILE_COLUMNS)
     out = spark.createDataFrame([], schema)
@@ -49,19 +76,9 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def files_without_rows(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Files that gave none of ``rows``: unreadable ones, and those that hold nothing."""
-    listed = spark.createDataFrame([], "file string")
-    for path in _tops(spark, root):
-        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(path)
-        listed = listed.unionByName(files.select(F.col("path").alias("file")))
-    # the two readers write the scheme of a local path differently
-    name = F.regexp_replace("file", "^file:/+", "/")
-    return listed.withColumn("name", name).join(rows.select(name.alias("name")).distinct(), "name", "left_anti").select("file")
-
-
 def load_landing_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Load the day folders into one table, write it, and write the list of files that gave no rows beside it."""
+    """Load the day folders into one table, write it, and write the list of files that can't be read in full beside it."""
     loaded = sinks.write_report(read_landing_files(spark, root), sinks.output_folder(spark, "landing_rows", out_dir))
-    sinks.write_report(files_without_rows(spark, root, loaded), sinks.output_folder(spark, "landing_files_without_rows", out_dir))
+    folders = existing(spark, [f"{top}/*/*/*/*" for top in _tops(spark, root)])
+    sinks.write_report(damaged_files(spark, folders), sinks.output_folder(spark, "damaged_landing_files", out_dir))
     return loaded.drop("file")

@@ -17,7 +17,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 RUN_COLUMN = "run_id"
@@ -109,3 +109,10 @@ def write_report(df: DataFrame, folder: str, fmt: str = "parquet", order: tuple[
     """
     run_id = write_version(df.orderBy(*order) if order else df, folder, fmt)
     return read_version(df.sparkSession, folder, df.schema, run_id, fmt)
+
+
+def write_observed(df: DataFrame, folder: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`write_report`, with aggregates of the rows that the write itself has told: the plan runs once."""
+    told = Observation()
+    stored = write_report(df.observe(told, *(value.alias(name) for name, value in metrics.items())), folder)
+    return stored, told.get

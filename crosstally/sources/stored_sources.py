@@ -9,15 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.config import RunConfig
 from crosstally.operators.landing import assign_sale_day
-from crosstally.sources.landing_files import TOP_FOLDERS
+from crosstally.sources.landing_files import TOP_FOLDERS, damaged_files, existing
 from crosstally.sources.schemas import LANDING_SNAPSHOTS, TABLES, TENANT_TABLES
 
 _DAY_FOLDER = r"/([^/]+)/(\d+)/(\d{4}/\d{2}/\d{2})/[^/]+$"
@@ -33,31 +31,6 @@ class StoredRows:
     damaged: DataFrame
 
 
-def existing(spark: SparkSession, patterns: list[str]) -> list[str]:
-    """The folders that fit some patterns; only their names are read."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return [s.getPath().toString() for p in patterns for s in hpath(p).getFileSystem(conf).globStatus(hpath(p)) or []]
-
-
-def _is_damaged(content: bytes) -> bool:
-    """Whether a Parquet file cannot be read to its end."""
-    try:
-        for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
-            pass
-    except (pa.ArrowException, OSError, EOFError):
-        return True
-    return False
-
-
-def damaged_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """``file`` of every file in ``folders`` that cannot be read in full. Tasks hold one file at a time."""
-    if not folders:
-        return spark.createDataFrame([], "file string")
-    files = spark.sparkContext.binaryFiles(",".join(folders)).filter(lambda f: _is_damaged(f[1])).map(lambda f: (f[0],))
-    return spark.createDataFrame(files, "file string")
-
-
 def _rows(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
     """Rows of all files with their ``file``; files that cannot be read end early or give none."""
     if not folders:

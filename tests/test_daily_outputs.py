@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally.config import RunConfig, as_date
-from crosstally.plans import flags, messages, reconcile, report_files
+from crosstally.plans import flags, messages, reconcile, report_files, runs
 from crosstally.sources import sinks
 from crosstally.sources.tables import Tables
 
@@ -113,3 +113,12 @@ def test_sorted_sink_keeps_order_over_many_files(spark, tmp_path):
     names = sorted(n for n in os.listdir(path) if n.endswith(".csv"))
     found = [int(x) for n in names for x in open(f"{path}/{n}", encoding="utf-8").read().splitlines()[1:]]
     assert found == list(range(5000)) and len(names) > 1
+
+
+def test_gate_and_totals_come_from_the_stored_rows(tables, tmp_path):
+    out = runs.run_feed_verification(tables, cfg=CFG, feed="VRIO", export=True, out_dir=str(tmp_path))
+    statuses = [r.status for r in reconcile.verify_client_days(tables, cfg=CFG, feed="VRIO").collect()]
+    assert tuple(out.outputs["totals"].first()) == (len(statuses), statuses.count("FAIL"), statuses.count("ERROR"))
+    assert out.outputs["gate"].first().failed == any(s != "PASS" for s in statuses)
+    for frame in (out.rows, out.outputs["digest"]):  # nothing is checked again
+        assert frame.inputFiles() and all(str(tmp_path) in f for f in frame.inputFiles())
