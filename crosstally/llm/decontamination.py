@@ -8,7 +8,10 @@ of all its words.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,6 +238,10 @@ def _both(a, b):
     )
 
 
+#: The words that ``words_of`` makes of a text, in their places.
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
 def _hit_words():
     return F.aggregate("result.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
@@ -243,9 +250,32 @@ def _contaminated():
     return (_hit_words() > 0) & (HIT_SHARE * _hit_words() >= F.col("result.n_words"))
 
 
+def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts without the words from each start to its end, and what stands between them."""
+
+    def left(text: str, first: np.ndarray, last: np.ndarray) -> str:
+        data = text.encode()
+        words = [m.span() for m in _WORD.finditer(data)]
+        edges = [0, *(x for a, b in zip(first, last, strict=True) for x in (words[a][0], words[b - 1][1])), len(data)]
+        return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+
+    return pd.Series([None if t is None else left(t, a, b) for t, a, b in zip(texts, starts, ends, strict=True)], dtype=object)
+
+
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those whose hit words reach a twentieth of their words; the other rows stay as they are."""
-    return match_benchmark(docs, items).where(~_contaminated()).select("row.*")
+    """``docs`` without what test items hold too.
+
+    Documents whose hit words reach a twentieth of their words go. The others lose the hit words alone, and ``n_chars``,
+    where there is one, follows the text. Documents without hits stay as they are.
+    """
+    found = match_benchmark(docs, items).where(~_contaminated())
+    hit = F.size("result.spans") > 0
+    cut = F.pandas_udf(_cut, "string")(F.when(hit, F.col("row.text")), "result.spans.start", "result.spans.end")
+    row = F.col("row").withField("text", F.when(hit, F.col("cut")).otherwise(F.col("row.text")))
+    if "n_chars" in docs.columns:
+        length = F.length("cut").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(hit, length).otherwise(F.col("row.n_chars")))
+    return found.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

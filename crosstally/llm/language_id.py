@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -21,8 +21,8 @@ from crosstally.llm.common import add_result, binary_texts, table
 UNKNOWN = "und"
 #: Expected number of documents that each language's statistics come from; a language with fewer gives them all.
 TRAINING_DOCS = 1500
-#: The statistics keep so many (language, context, byte) counts at most, the highest first.
-MODEL_COUNTS = 600_000
+#: The statistics keep so many (context, byte) counts of each language at most, the highest first.
+MODEL_COUNTS = 150_000
 #: Contexts of three bytes seen less often, in all languages together, are coded by two bytes.
 CONTEXT_SEEN = 12
 #: A text that even its best language codes in more bits a byte is in none of the languages; random bytes need 8.
@@ -161,8 +161,8 @@ def train(
     """Learn one context tree for each language of the labelled rows.
 
     Rows without text or language are ignored. Each language gives about ``training_docs`` whole documents, picked by
-    a hash of their id, so repeated runs learn the same. The driver gets one row a language and ``model_counts``
-    counts at most.
+    a hash of their id, so repeated runs learn the same. The driver gets one row and at most ``model_counts`` counts a
+    language, however many texts the others have.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text")
@@ -179,8 +179,9 @@ def train(
         .mapInArrow(_context_counts, "lang string, code long, n long")
         .groupBy("lang", "code")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "code")
-        .limit(model_counts)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code")))
+        .where(F.col("place") <= model_counts)
+        .drop("place")
         .toPandas()
     )
     index = {name: k for k, name in enumerate(languages)}
@@ -204,8 +205,14 @@ def _held_out(id_column: str) -> Column:
 
 
 def without_unknown_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have no letters or that fit none of the languages they are labelled with."""
-    found = identify_languages(docs, train(docs))
+    """``docs`` without those that have no letters or that fit none of the languages they are labelled with.
+
+    Where no document has a label there is nothing to judge by, and all stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
     return found.where((F.col("result.lang") != UNKNOWN) & (F.col("result.bits_per_byte") <= MOST_BITS)).select("row.*")
 
 

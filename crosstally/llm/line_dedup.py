@@ -149,12 +149,11 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines. ``n_chars``, where there is one, follows the text; rows left without any text go."""
-    found = without_repeated_lines(docs)
-    kept = found.where((F.col("lines_removed") == 0) | (F.trim("row.text") != "")).select("row.*", "lines_removed")
+    lost, row = F.col("lines_removed") > 0, F.col("row")
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("lines_removed") > 0, length).otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+        length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(lost, length).otherwise(F.col("row.n_chars")))
+    return without_repeated_lines(docs).where(~lost | (F.trim("row.text") != "")).select(row.alias("row")).select("row.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

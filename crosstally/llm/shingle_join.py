@@ -240,12 +240,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows that share an id are judged one by one. A row without an id stays unless it copies one that has an id, or
     another without.
     """
-    row = "row_of_group"
-    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_copies(keyed, row).select(F.col("id").alias(row), "class_id")
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
-    kept = keyed.select("doc_id", row).join(groups, row).groupBy("class_id").agg(best.alias("best")).select(f"best.{row}")
-    return keyed.join(kept, row, "left_semi").select(*docs.columns)
+    packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.monotonically_increasing_id().alias("at"))
+    keyed = stored(packed, "keyed-documents")
+    groups = near_copies(keyed.select("at", "row.text"), "at").select(F.col("id").alias("at"), "class_id")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at"))
+    kept = keyed.select("row.doc_id", "at").join(groups, "at").groupBy("class_id").agg(best.alias("best")).select("best.at")
+    return keyed.join(kept, "at", "left_semi").select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,8 @@ def test_hits_of_test_items_match_the_plain_search(spark):
         got = {r["row"]["doc_id"]: (r["result"]["n_words"], sum(s["end"] - s["start"] for s in r["result"]["spans"]), r["result"]["items"]) for r in found}
         assert got == expected and {r["row"]["result"] for r in found} == {9}
     kept = decontamination.without_contaminated(rows, items_df)
+    again = decontamination.match_benchmark(kept, items_df).collect()
+    assert all(not r["result"]["spans"] for r in again if expected[r["row"]["doc_id"]][1] < 20)  # what is left may meet anew
     assert {r.doc_id for r in kept.collect()} == {d for d, (n, hit, _) in expected.items() if not (hit and 20 * hit >= n)}
     assert decontamination.without_contaminated(rows, items_df.limit(0)).count() == len(docs)
 
