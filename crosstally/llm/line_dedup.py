@@ -22,11 +22,11 @@ EDIT_SIMILARITY = 0.8
 LETTERS = 400
 #: Draws, and the bands of three that the first nine make: the rows, columns and diagonals of a square. Two lines that differ
 #: in whole words and are just similar enough have 2/3 of the letters of all their words in common. They agree in each draw
-#: with that probability, in all draws of some band with 0.92, and so do 0.91 of them with ``AGREEING`` draws in all. Most
+#: with that probability, in all draws of some band with 0.92, and 0.91 of them also in ``AGREEING`` draws in all. Most
 #: lines that meet by chance agree in the band alone.
-DRAWS = [f"d{k}" for k in range(12)]
+DRAWS = [f"d{k}" for k in range(14)]
 BANDS = [[3 * x + (slope * x + k) % 3 for x in range(3)] for slope in range(3) for k in range(3)] + [[3 * k, 3 * k + 1, 3 * k + 2] for k in range(3)]
-AGREEING = 5
+AGREEING = 6
 #: Candidate lines whose places are sent to every executor, at most; more are found by a shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -51,12 +51,23 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return places.join(hashed.groupBy("line").agg(*least), "line")
 
 
+def _signs(draws: list[str]) -> Column:
+    """The lowest byte of each of seven draws, in one number."""
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(F.col(d).cast("long").bitwiseAND(255), 8 * k) for k, d in enumerate(draws)))
+
+
+def _agreeing(one: Column, other: Column) -> Column:
+    """How many of seven bytes are equal: adding 127 to the low bits of a byte sets its highest bit unless they are 0."""
+    low, unlike = F.lit(0x7F7F7F7F7F7F7F), one.bitwiseXOR(other)
+    return 7 - F.bit_count((unlike.bitwiseAND(low) + low).bitwiseOR(unlike).bitwiseAND(F.lit(0x80808080808080)))
+
+
 def _met(lines: DataFrame) -> DataFrame:
-    """``key``, ``line`` and ``lead`` of the lines that share a band with others, each with its size and draws."""
+    """``key``, ``line`` and ``lead`` of the lines that share a band with others, each with its size and signs of its draws."""
     keys = F.array(*(F.xxhash64(F.lit(n), *(F.col(DRAWS[k]) for k in band)) for n, band in enumerate(BANDS)))
     keyed = lines.select("line", F.explode(keys).alias("key"))
     met = keyed.withColumn("lead", F.min("line").over(Window.partitionBy("key"))).where("line <> lead")
-    about = lines.select("line", F.struct("size", *DRAWS).alias("about"))
+    about = lines.select("line", F.struct("size", _signs(DRAWS[:7]).alias("signs"), _signs(DRAWS[7:]).alias("more")).alias("about"))
     return met.join(about, "line").join(about.select(F.col("line").alias("lead"), F.col("about").alias("lead_about")), "lead")
 
 
@@ -67,7 +78,7 @@ def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
 def _could_be_alike(one: str, other: str) -> Column:
     """Whether enough draws agree, and lengths are near enough: each character more is an edit."""
     sizes = F.col(one)["size"], F.col(other)["size"]
-    agreeing = reduce(lambda x, y: x + y, ((F.col(one)[d] == F.col(other)[d]).cast("int") for d in DRAWS))
+    agreeing = _agreeing(F.col(one)["signs"], F.col(other)["signs"]) + _agreeing(F.col(one)["more"], F.col(other)["more"])
     return (F.abs(sizes[0] - sizes[1]) <= (1 - EDIT_SIMILARITY) * F.greatest(*sizes) + 1e-9) & (agreeing >= AGREEING)
 
 
