@@ -79,3 +79,31 @@ def near_copies(docs, similarity=0.8):
 
 def token_counts(docs) -> Counter:
     return Counter(w for _, text in docs for w in [*plain_words(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), ("end",)])
+
+
+def _good_turing(counts: Counter) -> dict:
+    of_counts, known = Counter(counts.values()), [0.0]
+    for r in range(1, 6):
+        estimate = (r + 1) * of_counts[r + 1] / of_counts[r] if of_counts[r] else 0
+        known.append(estimate if max(known[-1], r - 1) < estimate < r else r - 0.5)
+    return {k: known[n] if n <= 5 else n - 5 + known[5] for k, n in counts.items()}
+
+
+def katz_model(texts: list[str]):
+    """The probability of a word after another under a Katz model of word pairs; None is the end of a text."""
+    lines = [[None, *text.lower().split(), None] for text in texts]
+    words, pairs = Counter(w for line in lines for w in line[1:]), Counter(p for line in lines for p in zip(line, line[1:]))
+    kept_words, kept_pairs = _good_turing(words), _good_turing(pairs)
+    total = words.total()
+    single = lambda w: kept_words.get(w, total - sum(kept_words.values())) / total
+
+    def probability(history, word):
+        if (history, word) in pairs:
+            return kept_pairs[history, word] / words[history]
+        if history not in words:
+            return single(word)
+        after = [p for p in pairs if p[0] == history]
+        left = 1 - sum(kept_pairs[p] for p in after) / words[history]
+        return left / (1 - sum(single(w) for _, w in after)) * single(word)
+
+    return probability, list(words)

@@ -171,6 +171,22 @@ def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1], abs=1e-4)
 
 
+@pytest.mark.parametrize("partition_bytes", [15_000_000, 400])
+def test_scores_equal_a_plain_katz_model(spark, monkeypatch, partition_bytes):
+    monkeypatch.setattr(katz_scoring, "PARTITION_BYTES", partition_bytes)
+    rnd = random.Random(6)
+    words = [f"w{k}" for k in range(80)]
+    docs = [(k, " ".join(rnd.choices(words, weights=[1 / (r + 1) for r in range(80)], k=rnd.randint(0, 25)))) for k in range(150)]
+    docs += [(150, None), (155, "new w1 new new w2"), (160, "W3 w3\tw3")]
+    probability, known = brute.katz_model([text or "" for k, text in docs if k % 5])
+    for history in (None, "w0", "w70", "new"):
+        assert sum(probability(history, w) for w in [*known, "new"]) == pytest.approx(1)
+    scores = {r.id: r.score for r in katz_scoring.score_texts(spark.createDataFrame(docs, DOCS), F.col("doc_id") % 5 > 0).collect()}
+    lines = {k: [None, *(text or "").lower().split(), None] for k, text in docs}
+    expected = {k: sum(math.log10(probability(*p)) for p in zip(line, line[1:])) for k, line in lines.items()}
+    assert scores == pytest.approx(expected, rel=1e-5)
+
+
 def test_backoff_shares_out_exactly_what_discounting_takes():
     counts = np.array([1] * 50 + [2] * 20 + [3] * 9 + [4] * 5 + [5] * 3 + [40, 7])
     of_counts = katz_scoring._of_counts(counts)
