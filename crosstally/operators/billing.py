@@ -111,13 +111,16 @@ def revenue_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
+def trailing_revenue_rows(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The approved sales dated as_of - 30 .. as_of."""
+    start = cfg.as_of - dt.timedelta(days=cfg.revenue_days)
+    return revenue_rows(tables_of(source, path).enriched_orders).filter(F.col("date").between(F.lit(start), F.lit(cfg.as_of)))
+
+
 def trailing_revenue(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Approved sales revenue per merchant over the dates as_of - 30 .. as_of; null when the copy is unreadable."""
     t = tables_of(source, path)
-    as_of = cfg.as_of
-    start = as_of - dt.timedelta(days=cfg.revenue_days)
-    rows = revenue_rows(t.enriched_orders).filter(F.col("date").between(F.lit(start), F.lit(as_of)))
-    sums = rows.groupBy("client_id").agg(F.sum("order_total").alias("s"))
+    sums = trailing_revenue_rows(t, cfg=cfg).groupBy("client_id").agg(F.sum("order_total").alias("s"))
     ok = availability_wide(t, cfg=cfg, names=("enriched_orders",)).select("client_id", "enriched_orders_available")
     j = t.merchants.select(F.col("id").alias("client_id")).join(ok, "client_id", "left").join(sums, "client_id", "left")
     revenue = F.when(F.col("enriched_orders_available"), F.coalesce(F.col("s"), F.lit(Decimal("0.00"))))

@@ -14,6 +14,7 @@ MODULES = (
     "crosstally.plans.reconcile",
     "crosstally.plans.reports",
     "crosstally.plans.runs",
+    "crosstally.plans.mirror_repair",
 )
 
 
