@@ -8,7 +8,9 @@ day grid and is null only when the merchant's copy of the table is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.config import CURRENT_END_DATE, DEFAULT, RunConfig
@@ -79,9 +81,68 @@ def complete(grid: DataFrame, counts: DataFrame, available: dict[str, str], keys
     return joined.select(*cols)
 
 
+def counts_key(cfg: RunConfig) -> str:
+    """Under this name a set of tables keeps the stored :func:`shared_counts` of a window."""
+    return "counts {} {}".format(*cfg.window)
+
+
+def _one_scan(rows: DataFrame, table: str, day: Column, counts: dict[str, Column], distinct: tuple[str, Column] | None = None) -> DataFrame:
+    """Counts of a table by merchant and ``day``, and with ``distinct`` of the order ids in rows that meet its condition.
+
+    Rows are first counted for each order id, so that a merchant with very many orders is spread over all tasks. Rows
+    without a day, and those whose order id doesn't matter, meet in one group before anything is shuffled; they still tell
+    that the merchant has a copy of the table.
+    """
+    name, wanted = distinct or (None, F.lit(False))
+    order = F.when(day.isNotNull() & wanted, F.col("order_id")) if distinct else F.lit(None)
+    by_order = rows.groupBy("client_id", day.alias("day"), order.cast("string").alias("order_id")).agg(
+        F.lit(table).alias("table_name"), *(F.count_if(condition).alias(c) for c, condition in counts.items())
+    )
+    sums = [F.sum(c).alias(c) for c in counts] + ([F.count("order_id").alias(name)] if distinct else [])
+    return by_order.groupBy("client_id", "day", "table_name").agg(*sums)
+
+
+def shared_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Everything that :func:`warehouse_daily_counts` and :func:`distinct_order_counts` return, from one scan a table.
+
+    Jobs that check several feeds store this once; both functions then start from the stored rows.
+    """
+    t = tables_of(source, path)
+    start, end = cfg.window
+    within = lambda day, *conditions: F.when(reduce(Column.__and__, conditions, day.between(F.lit(start), F.lit(end))), day)
+    sold, counted = F.col("date_of_sale"), {}
+    reportable = not_flagged_tiny("is_test") & not_flagged_tiny("is_exclude")
+    order_rows = {"orders_rows": F.lit(True), "vrio_orders": F.col("is_test_actual") != "Yes"}
+    staged = {
+        "raw_konnektive": (F.col("feed") == "Konnektive") & F.col("txn_type").isin("SALE", "AUTHORIZE"),
+        "raw_paysight": F.col("feed") == "Paysight",
+    }
+    is_order = (F.col("kind") == "sale") & (F.col("row_kind") == "order")
+    scans = {
+        "order_versions": (within(sold, is_current()), order_rows, ("warehouse_distinct", reportable)),
+        "mirror_orders": (within(sold, is_current()), {}, ("mirror_distinct", reportable)),
+        "enriched_orders": (within(sold, is_order), {}, ("enriched_distinct", reportable)),
+        "staging_rows": (within(F.to_date("created_at"), is_current()), staged, None),
+    }
+    parts = []
+    for table, (day, counts, distinct) in scans.items():
+        parts.append(_one_scan(t.table(table), table, day, counts, distinct))
+        counted |= dict.fromkeys([*counts, *(distinct or ())[:1]], table)
+    grid = merchant_day_grid(t, cfg=cfg).withColumn("table_name", F.lit("merchants"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, grid)
+    held = {table: F.bool_or(F.col("table_name") == table).alias(table) for table in [*scans, "merchants"]}
+    days = rows.groupBy("client_id", "day").agg(*held.values(), *(F.sum(c).alias(c) for c in counted))
+    # a merchant has one row for each day of the window here, whatever the size of its tables
+    merchant = Window.partitionBy("client_id")
+    values = [F.when(F.bool_or(table).over(merchant), F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c, table in counted.items()]
+    return days.select("client_id", "day", "merchants", *values).filter("merchants and day is not null").drop("merchants")
+
+
 def warehouse_daily_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Current warehouse and staging rows per merchant-day in the five compared forms."""
     t = tables_of(source, path)
+    if (stored := t.known(counts_key(cfg))) is not None:
+        return stored.select("client_id", "day", "orders_rows", "vrio_orders", "raw_konnektive", "raw_paysight")
     start, end = cfg.window
     ov = t.order_versions.filter(is_current() & F.col("date_of_sale").between(F.lit(start), F.lit(end)))
     orders = ov.groupBy("client_id", F.col("date_of_sale").alias("day")).agg(
@@ -117,6 +178,8 @@ def _distinct_per_day(df: DataFrame, start, end, name: str) -> DataFrame:
 def distinct_order_counts(source, path=None, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Distinct reportable order ids per merchant-day in the warehouse, the mirror and the enriched table."""
     t = tables_of(source, path)
+    if (stored := t.known(counts_key(cfg))) is not None:
+        return stored.select("client_id", "day", "warehouse_distinct", "mirror_distinct", "enriched_distinct")
     start, end = cfg.window
     w = t.order_versions.filter(is_current() & not_flagged_bool("is_test") & not_flagged_bool("is_exclude"))
     m = t.mirror_orders.filter(is_current() & not_flagged_tiny("is_test") & not_flagged_tiny("is_exclude"))

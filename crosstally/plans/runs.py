@@ -18,7 +18,7 @@ from crosstally.config import DEFAULT, FEEDS, RunConfig
 from crosstally.functions.expressions import coverage_pct, day_text
 from crosstally.operators import billing, feeds, presence
 from crosstally.operators.roster import check_spine, skipped_merchants
-from crosstally.operators.warehouse import warehouse_daily_counts
+from crosstally.operators.warehouse import counts_key, shared_counts, warehouse_daily_counts
 from crosstally.plans import flags, reconcile, reports
 from crosstally.sources import sinks
 from crosstally.sources.schemas import MERCHANT_STATUS
@@ -87,6 +87,24 @@ def feed_verification_run(source, path=None, cfg: RunConfig = DEFAULT, feed: str
     return run_feed_verification(source, path, cfg, feed).rows
 
 
+def store_shared_checks(t: Tables, cfg: RunConfig, out_dir: str | None = None) -> None:
+    """Store the table counts and mirror checks of the window, which all feeds share, so that they are carried out once.
+
+    A step that fails is left out: the feeds that need it meet the same failure one by one, and report it.
+    """
+    steps = {
+        "counts": (counts_key(cfg), lambda: shared_counts(t, cfg=cfg)),
+        "mirrors": (reconcile.mirror_key(cfg), lambda: reconcile.mirror_reconciliation(t, cfg=cfg)),
+    }
+    for name, (key, build) in steps.items():
+        if t.known(key) is None:
+            try:
+                stored = sinks.write_report(build(), sinks.output_folder(t.spark, f"shared_checks/{name}", out_dir))
+            except Exception:
+                continue
+            t.derived(key, lambda stored=stored: stored)
+
+
 def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = True, out_dir: str | None = None) -> RunOutputs:
     """All four feeds in sequence; a feed that fails is reported and the others still run.
 
@@ -95,12 +113,7 @@ def run_all_feeds(source, path=None, cfg: RunConfig = DEFAULT, archive: bool = T
     """
     t = tables_of(source, path)
     if archive:
-        mirrors = reconcile.mirror_reconciliation(t, cfg=cfg)
-        try:
-            stored = sinks.write_report(mirrors, sinks.output_folder(t.spark, "daily_run/mirrors", out_dir))
-            t.derived(reconcile.mirror_key(cfg), lambda: stored)
-        except Exception:  # the feeds then meet the same failure one by one, and report it
-            pass
+        store_shared_checks(t, cfg, out_dir)
     parts, gates, errors = [], [], {}
     written = {}
     for feed in FEEDS:

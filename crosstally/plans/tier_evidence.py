@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crosstally.config import DEFAULT, RunConfig
 from crosstally.operators import billing
 from crosstally.plans import reconcile
-from crosstally.plans.runs import KEYS, RunOutputs
+from crosstally.plans.runs import KEYS, RunOutputs, store_shared_checks
 from crosstally.sources import sinks
 from crosstally.sources.tables import tables_of
 
@@ -57,6 +57,7 @@ def run_tier_evidence(
     """Verify all feeds over the window once, decide the tiers, and write the review table."""
     t = tables_of(source, path)
     folders = {name: sinks.output_folder(t.spark, name, out_dir) for name in ("tier_evidence_days", "tier_evidence")}
+    store_shared_checks(t, cfg, out_dir)
     days = sinks.write_report(checked_days(reconcile.verify_all_feeds(t, cfg=cfg)), folders["tier_evidence_days"])
     decisions = billing.tier_decisions(t, cfg=cfg, client_bands=client_bands, price_ids=price_ids)
     rows = with_evidence(decisions, billing.trailing_revenue_rows(t, cfg=cfg), days)

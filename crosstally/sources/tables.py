@@ -46,6 +46,10 @@ class Tables:
             self._derived[key] = build()
         return self._derived[key]
 
+    def known(self, key: str) -> DataFrame | None:
+        """The frame that :meth:`derived` keeps under ``key``, if there is one."""
+        return self._derived.get(key)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy of this set with some tables swapped for other frames."""
         merged = dict(self._frames)
