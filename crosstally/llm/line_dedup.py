@@ -2,8 +2,9 @@
 
 Lines are compared in lower case, without the white space around them. Equal ones are one line from the start. Each
 distinct line draws some of its words by seeded hashes, long words more often, so that alike lines mostly draw the same.
-Lines that agree in three draws of one band are candidates, and are linked if their edit similarity is high: that of their
-letters, or for long lines that of their words. Of each connected group, only the first occurrence stays.
+Lines that agree in all draws of one band are candidates. They are linked if they also agree in enough other draws and
+their edit similarity is high: that of their letters, or for long lines that of their words. Of each connected group, only
+the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -20,15 +21,14 @@ from crosstally.llm.groups import connected_groups
 EDIT_SIMILARITY = 0.8
 #: Lines of which one is longer are compared word by word: the cost of comparing letters grows with the square of a length.
 LETTERS = 400
-#: Draws, and the bands of three that the first nine make: the rows, columns and diagonals of a square. Two lines that differ
-#: in whole words and are just similar enough have 2/3 of the letters of all their words in common. They agree in each draw
-#: with that probability, in all draws of some band with 0.92, and 0.91 of them also in ``AGREEING`` draws in all. Most
-#: lines that meet by chance agree in the band alone.
-DRAWS = [f"d{k}" for k in range(14)]
-BANDS = [[3 * x + (slope * x + k) % 3 for x in range(3)] for slope in range(3) for k in range(3)] + [[3 * k, 3 * k + 1, 3 * k + 2] for k in range(3)]
-AGREEING = 6
-#: Candidate lines whose places are sent to every executor, at most; more are found by a shuffle.
-BROADCAST_LINES = 1_000_000
+#: Bands of three draws each. Two lines that differ in whole words and are just similar enough have 2/3 of the letters of all
+#: their words in common. They agree in each draw with that probability, and in all draws of some band with 0.94. Of those,
+#: 0.99 agree in ``AGREEING`` draws in all; most lines that meet by chance agree in fewer.
+BANDS = 8
+DRAWS = [f"d{k}" for k in range(3 * BANDS)]
+AGREEING = 12
+#: Rows that are sent to every executor, at most: places of candidate lines, or documents that lose lines. More are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -38,48 +38,60 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    """Each different ``line`` (a hash of its text) with its ``size``, ``first`` and ``last`` place and its draws.
+    """Each different ``line`` (a hash of its text) with a key for each band, and what there is ``about`` it: size and draws.
 
     A draw is the least hash of a word for one seed, divided by the length of the word, so that a word is drawn about as
     often as it has letters. Words are rows here: the minima then compile to one loop, and equal lines meet in it early.
     """
-    texts = lines.select(F.xxhash64("text").alias("line"), F.length("text").alias("size"), F.struct("id", "line_no").alias("place"), "text")
-    words = texts.select("line", F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
-    hashed = words.select("line", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
-    least = [F.min((F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 33) / F.col("n")).cast("int")).alias(name) for k, name in enumerate(DRAWS)]
-    places = texts.groupBy("line").agg(F.first("size").alias("size"), F.min("place").alias("first"), F.max("place").alias("last"))
-    return places.join(hashed.groupBy("line").agg(*least), "line")
+    texts = lines.select(F.xxhash64("text").alias("line"), F.length("text").alias("size"), "text")
+    words = texts.select("line", "size", F.explode(F.split(F.replace("text", F.lit("\t"), F.lit(" ")), " ")).alias("word")).where("word <> ''")
+    hashed = words.select("line", "size", F.xxhash64("word").alias("h"), (F.lit(1 << 20) / F.length("word")).cast("long").alias("share"))
+    # each hash serves two draws
+    seeded = hashed.select("line", "size", "share", *(F.xxhash64("h", F.lit(k)).alias(f"h{k}") for k in range(len(DRAWS) // 2)))
+    halves = [half for k in range(len(DRAWS) // 2) for half in (F.shiftrightunsigned(f"h{k}", 33), F.col(f"h{k}").bitwiseAND(0x7FFFFFFF))]
+    least = [F.min(F.shiftright(half * F.col("share"), 20).cast("int")).alias(name) for half, name in zip(halves, DRAWS, strict=True)]
+    drawn = seeded.groupBy("line").agg(F.max("size").alias("size"), *least)
+    keys = F.array(*(F.xxhash64(F.lit(k), *DRAWS[3 * k : 3 * k + 3]) for k in range(BANDS)))
+    signs = [_signs(DRAWS[k : k + 6]).alias(f"signs{k // 6}") for k in range(0, len(DRAWS), 6)]
+    return drawn.select("line", keys.alias("keys"), F.struct("size", *signs).alias("about"))
 
 
 def _signs(draws: list[str]) -> Column:
-    """The lowest byte of each of seven draws, in one number."""
+    """The lowest byte of each of six draws, in one number."""
     return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(F.col(d).cast("long").bitwiseAND(255), 8 * k) for k, d in enumerate(draws)))
 
 
 def _agreeing(one: Column, other: Column) -> Column:
-    """How many of seven bytes are equal: adding 127 to the low bits of a byte sets its highest bit unless they are 0."""
-    low, unlike = F.lit(0x7F7F7F7F7F7F7F), one.bitwiseXOR(other)
-    return 7 - F.bit_count((unlike.bitwiseAND(low) + low).bitwiseOR(unlike).bitwiseAND(F.lit(0x80808080808080)))
+    """How many of six bytes are equal: adding 127 to the low bits of a byte sets its highest bit unless they are 0."""
+    low, unlike = F.lit(0x7F7F7F7F7F7F), one.bitwiseXOR(other)
+    return 6 - F.bit_count((unlike.bitwiseAND(low) + low).bitwiseOR(unlike).bitwiseAND(F.lit(0x808080808080)))
+
+
+def _could_be_alike(one: str, other: str) -> Column:
+    """Whether enough draws agree, and lengths are near enough: each character more is an edit."""
+    sizes = F.col(one)["size"], F.col(other)["size"]
+    agreeing = reduce(lambda a, b: a + b, (_agreeing(F.col(one)[f"signs{k}"], F.col(other)[f"signs{k}"]) for k in range(len(DRAWS) // 6)))
+    return (F.abs(sizes[0] - sizes[1]) <= (1 - EDIT_SIMILARITY) * F.greatest(*sizes) + 1e-9) & (agreeing >= AGREEING)
 
 
 def _met(lines: DataFrame) -> DataFrame:
-    """``key``, ``line`` and ``lead`` of the lines that share a band with others, each with its size and signs of its draws."""
-    keys = F.array(*(F.xxhash64(F.lit(n), *(F.col(DRAWS[k]) for k in band)) for n, band in enumerate(BANDS)))
-    keyed = lines.select("line", F.explode(keys).alias("key"))
+    """``key``, ``line`` and ``lead`` of the lines that share a band with others, and whether line and lead are ``near``."""
+    keyed = lines.select("line", F.explode("keys").alias("key"))
     met = keyed.withColumn("lead", F.min("line").over(Window.partitionBy("key"))).where("line <> lead")
-    about = lines.select("line", F.struct("size", _signs(DRAWS[:7]).alias("signs"), _signs(DRAWS[7:]).alias("more")).alias("about"))
-    return met.join(about, "line").join(about.select(F.col("line").alias("lead"), F.col("about").alias("lead_about")), "lead")
+    leads = lines.select(F.col("line").alias("lead"), F.col("about").alias("lead_about"))
+    found = met.join(lines.select("line", "about"), "line").join(leads, "lead")
+    return found.select("key", "line", "lead", "about", _could_be_alike("about", "lead_about").alias("near"))
 
 
 def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
     return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _could_be_alike(one: str, other: str) -> Column:
-    """Whether enough draws agree, and lengths are near enough: each character more is an edit."""
-    sizes = F.col(one)["size"], F.col(other)["size"]
-    agreeing = _agreeing(F.col(one)["signs"], F.col(other)["signs"]) + _agreeing(F.col(one)["more"], F.col(other)["more"])
-    return (F.abs(sizes[0] - sizes[1]) <= (1 - EDIT_SIMILARITY) * F.greatest(*sizes) + 1e-9) & (agreeing >= AGREEING)
+def _with_all_others(apart: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs of the lines ``apart`` from their lead with all others of their band that could be like them."""
+    others = met.select("key", F.col("line").alias("other"), F.col("about").alias("other_about"))
+    rest = apart.select("key", "line", "about").join(others, "key")
+    return _pairs(rest.where((F.col("line") != F.col("other")) & _could_be_alike("about", "other_about")), "line", "other")
 
 
 def _comparable(lines: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ def _comparable(lines: DataFrame) -> DataFrame:
     size = F.length("text")
     codes = F.transform(F.split("text", r"\s+"), lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(0x7FFF)), 4, "0"))
     words = F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-    return lines.select("line", F.when(size <= LETTERS, F.col("text")).alias("letters"), F.when(size > EDIT_SIMILARITY * LETTERS - 1, words).alias("words"))
+    return lines.select(F.xxhash64("text").alias("line"), F.when(size <= LETTERS, F.col("text")).alias("letters"), F.when(size > EDIT_SIMILARITY * LETTERS - 1, words).alias("words"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -100,22 +112,36 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     most = F.floor((1 - EDIT_SIMILARITY) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
     # the cost grows with the edits allowed, and most alike lines need few: allow all only where few don't do
     within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), edits) >= 0
-    return met.where(within(F.least(most, F.lit(8))) | within(most)).select("a", "b")
+    return met.where(within(F.least(most, F.lit(8))) | within(F.least(most, F.lit(32))) | within(most)).select("a", "b")
+
 
+def _places_of(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and ``line_no`` of one occurrence of each of ``lines``."""
+    return places.join(lines, "line").groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place")).select("place.*")
 
-def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
+
+def _links(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Links that connect all alike lines of each band.
 
     All lines of a band are compared with its lead. Those that are not like it are compared with all the others too, so
     large groups of alike lines take one comparison a line, and no link is lost.
     """
-    near = met.where(_could_be_alike("about", "lead_about"))
-    links = stored(_alike(_pairs(near, "line", "lead"), texts), "lead-links")
+    met = stored(_met(stored(_distinct(lines), "distinct-lines")), "line-bands")
+    pairs = _pairs(met.where("near"), "lead", "line").unionByName(_with_all_others(met.where("not near"), met))
+    pairs = stored(pairs.distinct(), "line-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = _small_side(stored(_places_of(ends, places), "wanted-lines"))
+    texts = stored(_comparable(lines.join(wanted, ["id", "line_no"])).dropDuplicates(["line"]), "line-texts")
+    links = stored(_alike(pairs, texts), "line-links")
     with_lead = links.select(F.col("a").alias("lead"), F.col("b").alias("line"))  # the lead has the smallest hash
-    apart = met.join(with_lead, ["lead", "line"], "left_anti").select("key", "line", "about")
-    others = met.select("key", F.col("line").alias("other"), F.col("about").alias("other_about"))
-    rest = apart.join(others, "key").where((F.col("line") != F.col("other")) & _could_be_alike("about", "other_about"))
-    return links.unionByName(_alike(stored(_pairs(rest, "line", "other"), "line-pairs"), texts))
+    unlike = met.where("near").join(with_lead, ["lead", "line"], "left_anti")
+    more = _with_all_others(unlike, met).join(pairs, ["a", "b"], "left_anti")
+    return links.unionByName(_alike(more, texts))
+
+
+def _small_side(rows: DataFrame) -> DataFrame:
+    """``rows``, which are stored, marked for a broadcast if there are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -125,18 +151,11 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows without text or id have no lines here.
     """
     lines = _lines(docs, id_column, text_column)
-    distinct = stored(_distinct(lines), "distinct-lines")
-    met = stored(_met(distinct), "line-bands")
-    ends = met.select(F.explode(F.array("line", "lead")).alias("line")).distinct()
-    wanted = stored(ends.join(distinct, "line").select("line", "first.id", "first.line_no"), "wanted-lines")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-    texts = stored(_comparable(lines.join(wanted, ["id", "line_no"]).dropDuplicates(["line"])), "line-texts")
-    groups = connected_groups(_links(met, texts)).withColumnRenamed("id", "line")
-    found = distinct.join(groups, "line", "left").where("root is not null or first <> last")
-    grouped = found.select("line", "first", F.coalesce("root", "line").alias("root"))
-    kept = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line", "kept")
-    places = lines.select("id", "line_no", F.xxhash64("text").alias("line"))
-    return places.join(kept, "line").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
+    places = stored(lines.select("id", "line_no", F.xxhash64("text").alias("line")), "line-places")
+    groups = connected_groups(_links(lines, places)).withColumnRenamed("id", "line")
+    grouped = places.join(groups, "line", "left").select("id", "line_no", F.coalesce("root", "line").alias("root"))
+    first = grouped.groupBy("root").agg(F.min(F.struct("id", "line_no")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    return grouped.join(first, "root").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,7 +165,7 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     gone = repeated_lines(docs, id_column, text_column).groupBy("id").agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[id_column].alias("id"))
-    found = rows.join(gone, "id", "left")
+    found = rows.join(_small_side(stored(gone, "repeated-lines")), "id", "left")
     lines = F.split(F.col("row")[text_column].cast("string"), "\n")
     # what stands between one removed line and the next
     edges = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size(lines)))
