@@ -22,11 +22,11 @@ EDIT_SIMILARITY = 0.8
 #: Lines of which one is longer are compared word by word: the cost of comparing letters grows with the square of a length.
 LETTERS = 400
 #: Bands of three draws each. Two lines that differ in whole words and are just similar enough have 2/3 of the letters of all
-#: their words in common. They agree in each draw with that probability, and in all draws of some band with 0.94. Of those,
-#: 0.99 agree in ``AGREEING`` draws in all; most lines that meet by chance agree in fewer.
+#: their words in common. They agree in each draw with that probability, and in all draws of some band with 0.94. Nearly
+#: all of those agree in ``AGREEING`` draws in all; most lines that meet by chance agree in fewer.
 BANDS = 8
 DRAWS = [f"d{k}" for k in range(3 * BANDS)]
-AGREEING = 12
+AGREEING = 11
 #: Rows that are sent to every executor, at most: places of candidate lines, or documents that lose lines. More are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -112,7 +112,7 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     most = F.floor((1 - EDIT_SIMILARITY) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
     # the cost grows with the edits allowed, and most alike lines need few: allow all only where few don't do
     within = lambda edits: F.call_function("levenshtein", F.col("x"), F.col("y"), edits) >= 0
-    return met.where(within(F.least(most, F.lit(8))) | within(F.least(most, F.lit(32))) | within(most)).select("a", "b")
+    return met.where(within(F.least(most, F.lit(8))) | within(most)).select("a", "b")
 
 
 def _places_of(lines: DataFrame, places: DataFrame) -> DataFrame:
