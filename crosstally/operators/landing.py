@@ -10,7 +10,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.config import DEFAULT, RunConfig
@@ -18,7 +18,7 @@ from crosstally.functions.expressions import contains_test, exact_iso_day, is_pl
 from crosstally.operators.roster import check_spine
 from crosstally.operators.warehouse import availability_wide, is_current
 from crosstally.sources.schemas import LANDING_FILE_COLUMNS
-from crosstally.sources.tables import tables_of
+from crosstally.sources.tables import exact_names_session, tables_of
 
 LANDING_ROW_COLUMNS = ["client_id", "day", "source", "file_path", "row_index", *LANDING_FILE_COLUMNS]
 
@@ -101,8 +101,12 @@ def deduped_landing_orders(source, path=None, cfg: RunConfig = DEFAULT) -> DataF
 
     The test flag is published as ``is_test`` next to the raw ``IS_TEST`` text;
     inside the library it travels as ``test_flag`` because Spark resolves
-    column names without regard to case.
+    column names without regard to case. With a SparkSession as ``source``, the
+    result therefore belongs to a session of its own that tells the two apart, so
+    it can be saved; to read the saved files, set ``spark.sql.caseSensitive``.
     """
+    if isinstance(source, SparkSession):
+        source = exact_names_session(source)
     deduped = dedupe_snapshots(landing_rows(source, path, cfg))
     return deduped.select(*DEDUPED_COLUMNS, F.col("test_flag").alias("is_test"))
 

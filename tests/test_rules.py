@@ -12,7 +12,7 @@ from crosstally.functions import expressions as X
 from crosstally.operators import billing, feeds, landing, roster
 from crosstally.plans import reports
 from crosstally.sources.schemas import FEED_RESPONSES, LANDING_SNAPSHOTS, MERCHANT_STATUS, MERCHANTS
-from crosstally.sources.tables import Tables
+from crosstally.sources.tables import Tables, exact_names_session
 
 
 def one(spark, expr, schema="a bigint, b bigint", row=(None, None)):
@@ -118,6 +118,15 @@ def test_null_ids_form_one_group_and_losing_test_row_does_not_count(spark):
     assert out["B"]["is_test"] is False
 
 
+def test_deduped_orders_can_be_saved(spark, tmp_path):
+    rows = [("2026-04-01", "initial", "p/i.parquet", 0, "A", "1", "TRUE", "x@example.com")]
+    _landing(spark, rows).write.parquet(f"{tmp_path}/landing_snapshots.parquet")
+    landing.deduped_landing_orders(spark, str(tmp_path), cfg=CFG).write.parquet(f"{tmp_path}/out")
+    (saved,) = exact_names_session(spark).read.parquet(f"{tmp_path}/out").collect()
+    assert saved["IS_TEST"] == "TRUE" and saved["is_test"] is True
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_dedup_independent_of_partitioning(spark):
     rows = [
         ("2026-04-01", "initial", f"p/{i % 3}.parquet", i, f"O{i % 5}", str(i % 2), "false", "a@example.com")
