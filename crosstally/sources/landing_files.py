@@ -6,6 +6,8 @@ Files lie under ``processed/<merchant>/<year>/<month>/<day>`` and, when they wer
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,13 @@ _PLACE = r"/(\d+)/(\d{4}/\d{2}/\d{2})/[^/]+$"
 
 
 def existing(spark: SparkSession, patterns: list[str]) -> list[str]:
-    """The folders that fit some patterns; only their names are read."""
+    """Those of some patterns that any folder fits; only names are read."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return [s.getPath().toString() for p in patterns for s in hpath(p).getFileSystem(conf).globStatus(hpath(p)) or []]
+    return [p for p in patterns if len(hpath(p).getFileSystem(conf).globStatus(hpath(p)) or [])]
 
 
-def _is_damaged(content: bytes) -> bool:
+def _is_damaged(content: pa.Buffer) -> bool:
     """Whether a Parquet file cannot be read to its end."""
     try:
         for _ in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
@@ -38,11 +40,17 @@ def _is_damaged(content: bytes) -> bool:
 
 
 def damaged_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """``file`` of every file in ``folders`` that cannot be read in full. Tasks hold one file at a time."""
+    """``file`` of every file in ``folders``, or below them, that cannot be read in full."""
     if not folders:
         return spark.createDataFrame([], "file string")
-    files = spark.sparkContext.binaryFiles(",".join(folders)).filter(lambda f: _is_damaged(f[1])).map(lambda f: (f[0],))
-    return spark.createDataFrame(files, "file string")
+
+    def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_is_damaged(content.as_buffer()) for content in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("file").filter(pa.array(found, pa.bool_()))], ["file"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    return files.select(F.col("path").alias("file"), "content").mapInArrow(damaged, "file string")
 
 
 def _tops(spark: SparkSession, root: str) -> dict[str, str]:
@@ -79,6 +87,5 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
 def load_landing_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the day folders into one table, write it, and write the list of files that can't be read in full beside it."""
     loaded = sinks.write_report(read_landing_files(spark, root), sinks.output_folder(spark, "landing_rows", out_dir))
-    folders = existing(spark, [f"{top}/*/*/*/*" for top in _tops(spark, root)])
-    sinks.write_report(damaged_files(spark, folders), sinks.output_folder(spark, "damaged_landing_files", out_dir))
+    sinks.write_report(damaged_files(spark, list(_tops(spark, root))), sinks.output_folder(spark, "damaged_landing_files", out_dir))
     return loaded.drop("file")
