@@ -9,18 +9,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.config import RunConfig
 from crosstally.operators.landing import assign_sale_day
+from crosstally.sources import sinks
 from crosstally.sources.landing_files import TOP_FOLDERS, damaged_files, existing
 from crosstally.sources.schemas import LANDING_SNAPSHOTS, TABLES, TENANT_TABLES
 
 _DAY_FOLDER = r"/([^/]+)/(\d+)/(\d{4}/\d{2}/\d{2})/[^/]+$"
 _TABLE = r"/(\d+)/[^/]+$"
-DAMAGE = "client_id bigint, source string, folder_day date, file string"
 
 
 @dataclass
@@ -38,6 +38,12 @@ def _rows(spark: SparkSession, folders: list[str], schema: StructType) -> DataFr
     return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*folders).select("*", F.col("_metadata.file_path").alias("file"))
 
 
+def _damage(spark: SparkSession, folders: list[str], name: str, client: Column, source: Column, day: Column) -> DataFrame:
+    """The damaged files in ``folders`` and what they hold. The list is stored, as finding it takes reading every file."""
+    found = damaged_files(spark, folders).select(client.alias("client_id"), source.alias("source"), day.alias("folder_day"), "file")
+    return sinks.write_report(found, sinks.output_folder(spark, f"damaged_sources/{name}"))
+
+
 def landing_folders(spark: SparkSession, root: str, cfg: RunConfig) -> list[str]:
     """The day folders that the days of ``cfg`` need: their own initial ones, and those of updates up to the run date."""
     start, end = cfg.window
@@ -59,7 +65,7 @@ def read_landing(spark: SparkSession, root: str, cfg: RunConfig) -> StoredRows:
     sources = F.create_map(*(F.lit(x) for pair in TOP_FOLDERS.items() for x in pair))
     place = lambda n: F.regexp_extract("file", _DAY_FOLDER, n)
     located = {"client_id": place(2).cast("bigint"), "source": sources[place(1)], "folder_day": F.to_date(place(3), "yyyy/MM/dd")}
-    damaged = damaged_files(spark, folders).select(*(v.alias(k) for k, v in located.items()), "file")
+    damaged = _damage(spark, folders, "landing", *located.values())
     in_files = StructType([f for f in LANDING_SNAPSHOTS if f.name not in located])
     rows = _rows(spark, folders, in_files).withColumns(located)
     rows = rows.withColumn("file_path", F.coalesce("file_path", "file")).select(*LANDING_SNAPSHOTS.names)
@@ -73,7 +79,7 @@ def read_merchant_tables(spark: SparkSession, root: str, name: str) -> StoredRow
     """The tables ``<root>/<name>/<merchant>`` as one. A merchant with a damaged file has no rows, like one without a table."""
     folders = existing(spark, [f"{root.rstrip('/')}/{name}/*"])
     merchant = F.regexp_extract("file", _TABLE, 1).cast("bigint")
-    damaged = damaged_files(spark, folders).select(merchant.alias("client_id"), F.lit(name).alias("source"), F.lit(None).cast("date").alias("folder_day"), "file")
+    damaged = _damage(spark, folders, name, merchant, F.lit(name), F.lit(None).cast("date"))
     in_files = StructType([f for f in TABLES[name] if f.name != "client_id"])
     rows = _rows(spark, folders, in_files).withColumn("client_id", merchant)
     return StoredRows(rows.join(damaged.select("client_id").distinct(), "client_id", "left_anti").select(*TABLES[name].names), damaged)
