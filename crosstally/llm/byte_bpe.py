@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from crosstally.llm.common import add_result, bounded
+from crosstally.llm.common import SEGMENT_BYTES, add_result, bounded
 
 RANKS = "byte_bpe_50k.tiktoken"
-#: Bytes of text that are encoded or decoded at once, and slices whose ids a task remembers.
-SEGMENT_BYTES = 1_000_000
+#: Slices whose ids a task remembers.
 REMEMBERED = 200_000
 #: Slices up to this length are merged by looking at all pairs.
 SHORT_BYTES = 100
@@ -236,7 +235,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, text_column:
         lists = [pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for values in (ids, starts)]
         return pa.StructArray.from_arrays(lists, TOKENS.names)
 
-    return add_result(docs, text_column, TOKENS, encode, SEGMENT_BYTES)
+    return add_result(docs, text_column, TOKENS, encode)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
