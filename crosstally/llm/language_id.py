@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from crosstally.llm.common import add_result, binary_texts, table
+from crosstally.llm.common import add_result, binary_texts, bounded, table
 
 UNKNOWN = "und"
 #: Expected number of documents that each language's statistics come from; a language with fewer gives them all.
@@ -29,7 +30,10 @@ CONTEXT_SEEN = 12
 MOST_BITS = 7.5
 
 _PAD = b"\n\n\n"
-_SLICE = 1 << 20
+#: Bytes that are looked up at once: each takes some 60 bytes of memory meanwhile.
+_SLICE = 1 << 17
+#: Bytes of text whose contexts are counted at once.
+_COUNTED = 1 << 20
 
 RESULT = StructType(
     [StructField("lang", StringType()), StructField("score", DoubleType()), StructField("bits_per_byte", DoubleType())]
@@ -135,19 +139,22 @@ def _has_letters(text: bytes) -> bool:
 
 
 def _context_counts(batches):
-    """Counts of three bytes and the next one, by language, over the texts of each batch."""
+    """Counts of three bytes and the next one, by language, over texts of bounded size at once."""
     for batch in batches:
-        texts = binary_texts(batch.column(1))
-        by_language: dict[str, list[bytes]] = {}
-        for name, text in zip(batch.column(0).to_pylist(), texts, strict=True):
-            by_language.setdefault(name, []).append(_PAD + text)
-        for name, own in by_language.items():
-            codes = []
-            for text in own:
-                b = np.frombuffer(text, np.uint8).astype(np.int64)
-                codes.append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
-            code, n = np.unique(np.concatenate(codes), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(code)), pa.array(code), pa.array(n)], ["lang", "code", "n"])
+        sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        for begin, end in bounded(sizes, _COUNTED):
+            part = batch.slice(begin, end - begin)
+            by_language: dict[str, list[bytes]] = {}
+            for name, text in zip(part.column(0).to_pylist(), binary_texts(part.column(1)), strict=True):
+                by_language.setdefault(name, []).append(_PAD + text)
+            for name, own in by_language.items():
+                codes = []
+                for text in own:
+                    b = np.frombuffer(text, np.uint8).astype(np.uint32)
+                    codes.append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
+                code, n = np.unique(np.concatenate(codes), return_counts=True)
+                columns = [pa.array([name] * len(code), pa.string()), pa.array(code.astype(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 
 
 def train(
