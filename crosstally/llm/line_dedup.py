@@ -27,6 +27,8 @@ LETTERS = 400
 BANDS = 8
 DRAWS = [f"d{k}" for k in range(3 * BANDS)]
 AGREEING = 11
+#: Lines of a group that a line outside it is compared with before it is compared with all.
+MEMBERS_TRIED = 2
 #: Rows that are sent to every executor, at most: places of candidate lines, or documents that lose lines. More are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -83,15 +85,28 @@ def _met(lines: DataFrame) -> DataFrame:
     return found.select("key", "line", "lead", "about", _could_be_alike("about", "lead_about").alias("near"))
 
 
-def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
-    return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+def _apart(pairs: DataFrame, groups: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` whose ends ``a`` and ``b`` are not known to be of one group, with the ``root`` of each end."""
+    for end in (a, b):
+        pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+        pairs = pairs.withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
+    return pairs.where(F.col(f"{a}_root") != F.col(f"{b}_root"))
 
 
-def _with_all_others(apart: DataFrame, met: DataFrame) -> DataFrame:
-    """Pairs of the lines ``apart`` from their lead with all others of their band that could be like them."""
-    others = met.select("key", F.col("line").alias("other"), F.col("about").alias("other_about"))
-    rest = apart.select("key", "line", "about").join(others, "key")
-    return _pairs(rest.where((F.col("line") != F.col("other")) & _could_be_alike("about", "other_about")), "line", "other")
+def _across(met: DataFrame, groups: DataFrame, every_line: bool) -> DataFrame:
+    """Pairs of the lines outside the group of their lead with lines of the same band in other groups that could be like them.
+
+    That is every such line, or else only a few of each group that has several lines in the band.
+    """
+    outside = _apart(met, groups, "line", "lead").select("key", "line", "about", F.col("line_root").alias("root"))
+    others = met.join(outside.select("key").distinct(), "key", "left_semi").select("key", F.col("line").alias("id"), "about")
+    others = others.join(groups, "id", "left").select("key", F.coalesce("root", "id").alias("other_root"), F.struct("id", "about").alias("other"))
+    if not every_line:
+        others = others.where(F.col("other_root") != F.col("other.id"))
+        others = others.groupBy("key", "other_root", F.pmod("other.id", F.lit(MEMBERS_TRIED))).agg(F.min("other").alias("other"))
+    others = others.select("key", "other_root", F.col("other.id").alias("other"), F.col("other.about").alias("other_about"))
+    met_there = outside.join(others, "key").where((F.col("root") != F.col("other_root")) & _could_be_alike("about", "other_about"))
+    return met_there.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
 
 
 def _comparable(lines: DataFrame) -> DataFrame:
@@ -120,23 +135,39 @@ def _places_of(lines: DataFrame, places: DataFrame) -> DataFrame:
     return places.join(lines, "line").groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("place")).select("place.*")
 
 
-def _links(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """Links that connect all alike lines of each band.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` have connected some of them."""
+    bridges = _apart(links, groups, "a", "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    joined = stored(connected_groups(bridges), "joined-groups").select(F.col("id").alias("root"), F.col("root").alias("top"))
+    new = joined.join(groups.select("root").distinct(), "root", "left_anti").select(F.col("root").alias("id"), F.col("top").alias("root"))
+    return groups.join(joined, "root", "left").select("id", F.coalesce("top", "root").alias("root")).unionByName(new)
+
+
+def _groups(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of all lines that are connected by alike lines of one band.
 
-    All lines of a band are compared with its lead. Those that are not like it are compared with all the others too, so
-    large groups of alike lines take one comparison a line, and no link is lost.
+    Every line is compared with one lead first, then with its other leads and with a few lines of each larger group in
+    its bands, unless they are known to be of its own group. Only lines that are still outside the group of a lead are compared
+    with all lines of other groups in that band. So large groups of alike lines take a few comparisons a line, and no two
+    groups with a link between them stay apart.
     """
     met = stored(_met(stored(_distinct(lines), "distinct-lines")), "line-bands")
-    pairs = _pairs(met.where("near"), "lead", "line").unionByName(_with_all_others(met.where("not near"), met))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    ends = met.select(F.explode(F.array("line", "lead")).alias("line")).distinct()
     wanted = _small_side(stored(_places_of(ends, places), "wanted-lines"))
     texts = stored(_comparable(lines.join(wanted, ["id", "line_no"])).dropDuplicates(["line"]), "line-texts")
-    links = stored(_alike(pairs, texts), "line-links")
-    with_lead = links.select(F.col("a").alias("lead"), F.col("b").alias("line"))  # the lead has the smallest hash
-    unlike = met.where("near").join(with_lead, ["lead", "line"], "left_anti")
-    more = _with_all_others(unlike, met).join(pairs, ["a", "b"], "left_anti")
-    return links.unionByName(_alike(more, texts))
+    near = stored(met.where("near").select(F.col("lead").alias("a"), F.col("line").alias("b")).distinct(), "near-leads")
+    first = stored(_alike(near.groupBy("b").agg(F.min("a").alias("a")), texts), "line-links")
+    # a lead has a smaller hash than its lines, so these links are trees: two steps up mostly reach the top
+    up = first.select(F.col("b").alias("id"), F.col("a").alias("root"))
+    above = up.select(F.col("id").alias("root"), F.col("root").alias("above"))
+    tops = up.join(above, "root", "left").select("id", F.coalesce("above", "root").alias("root"))
+    tops = stored(tops, "line-tops")
+    tried = near.groupBy("b").agg(F.min("a").alias("a"))
+    more = _apart(near, tops, "a", "b").select("a", "b").unionByName(_across(met, tops, every_line=False)).distinct()
+    more = stored(more.join(tried, ["a", "b"], "left_anti"), "line-pairs")
+    groups = stored(connected_groups(first.unionByName(_alike(more, texts))), "line-groups")
+    rest = _across(met, groups, every_line=True).join(more.unionByName(tried.select("a", "b")), ["a", "b"], "left_anti")
+    return _merged(groups, _alike(stored(rest, "line-pairs"), texts))
 
 
 def _small_side(rows: DataFrame) -> DataFrame:
@@ -152,7 +183,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     lines = _lines(docs, id_column, text_column)
     places = stored(lines.select("id", "line_no", F.xxhash64("text").alias("line")), "line-places")
-    groups = connected_groups(_links(lines, places)).withColumnRenamed("id", "line")
+    groups = _groups(lines, places).withColumnRenamed("id", "line")
     grouped = places.join(groups, "line", "left").select("id", "line_no", F.coalesce("root", "line").alias("root"))
     first = grouped.groupBy("root").agg(F.min(F.struct("id", "line_no")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return grouped.join(first, "root").where(F.struct("id", "line_no") != F.col("kept")).select("id", "line_no")
